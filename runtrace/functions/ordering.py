@@ -43,9 +43,10 @@ _UNB_FOL = Window.unboundedFollowing
 def order_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                         chunk_rows: int = DEFAULT_CHUNK_ROWS, pos_col: str = POS,
                         n_col: str = GROUP_N, chunk_col: str | None = CHUNK,
-                        checkpoint: bool = True) -> DataFrame:
+                        checkpoint: bool = True) -> tuple[DataFrame, bool]:
     """Add the 0-based position of each row within its group and the group size.
 
+    Returns the rows and whether any group spans more than one chunk.
     `order` must make rows unique within a group (end it with a unique id).
     Large groups are numbered through a range partitioning; the numbered rows
     are checkpointed so that positions never change on recomputation.
@@ -88,7 +89,7 @@ def order_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]
             out = materialize(out)
     if chunk_col:
         out = out.withColumn(chunk_col, F.floor(F.col(pos_col) / F.lit(chunk_rows)).cast("long"))
-    return out
+    return out, bool(large_rows)
 
 
 def chunk_window(keys: Sequence[str], chunk_col: str = CHUNK, pos_col: str = POS):
@@ -128,12 +129,24 @@ def chunk_edges(rows: DataFrame, keys: Sequence[str], values: dict[str, Column],
 
 
 def with_chunk_edges(rows: DataFrame, keys: Sequence[str], values: dict[str, Column],
-                     chunk_rows: int, chunk_col: str = CHUNK) -> DataFrame:
-    """Join `chunk_edges` onto the rows; rows of one-chunk groups get NULLs."""
+                     chunk_rows: int | None, chunk_col: str = CHUNK) -> DataFrame:
+    """Join `chunk_edges` onto the rows; rows of one-chunk groups get NULLs.
+
+    `chunk_rows=None` states that every group is a single chunk, so the edge
+    columns are NULL without a summary job.
+    """
+    if chunk_rows is None:
+        return rows.select("*", *[F.lit(None).cast(expr_type(rows, e)).alias(f"{n}__{s}")
+                                  for n, e in values.items()
+                                  for s in ("before", "after", "first")])
     edges = chunk_edges(rows, keys, values, chunk_rows, chunk_col=chunk_col)
     return rows.join(F.broadcast(edges), [*keys, chunk_col], "left")
 
 
+def expr_type(df: DataFrame, expr: Column):
+    return df.select(expr.alias("_t")).schema["_t"].dataType
+
+
 def chunk_tails(rows: DataFrame, keys: Sequence[str], values: dict[str, Column],
                 width: int, chunk_rows: int, n_col: str = GROUP_N,
                 chunk_col: str = CHUNK, pos_col: str = POS) -> DataFrame:

@@ -36,6 +36,12 @@ class CleanRuns:
     quarantine: DataFrame
     roles: RunRoles
     chunk_rows: int
+    long_runs: bool = True
+
+    @property
+    def edge_chunk_rows(self) -> int | None:
+        """Chunk size for the edge helpers; None when every run is one chunk."""
+        return self.chunk_rows if self.long_runs else None
 
     @property
     def columns(self) -> list[str]:
@@ -68,11 +74,8 @@ def read_run_table(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def dedupe_rows(raw: DataFrame, roles: RunRoles = DEFAULT_ROLES) -> DataFrame:
-    """Exact copies once.  Rows sharing an export row number are copies, so the
-    row number alone is the de-duplication key when present."""
-    if roles.row_id in raw.columns:
-        return raw.dropDuplicates([roles.row_id])
-    return raw.dropDuplicates()
+    """Exact copies (all columns equal) once."""
+    return raw.distinct()
 
 
 def clean_runs(raw: DataFrame, roles: RunRoles = DEFAULT_ROLES,
@@ -93,16 +96,19 @@ def clean_runs(raw: DataFrame, roles: RunRoles = DEFAULT_ROLES,
           else finite_or_null(F.col(c).cast("double")).alias(c) if c in measures
           else F.col(c) for c in raw.columns])
     order = [roles.time] + ([roles.row_id] if roles.row_id in raw.columns else [])
-    ordered = order_within_groups(kept, [roles.key], order, chunk_rows=chunk_rows,
+    ordered, long_runs = order_within_groups(kept, [roles.key], order, chunk_rows=chunk_rows,
                                   checkpoint=False)
     if fill_statics:
-        ordered = fill_within_runs(ordered, roles.statics(raw.columns), roles.key, chunk_rows)
+        ordered = fill_within_runs(ordered, roles.statics(raw.columns), roles.key,
+                                   chunk_rows if long_runs else None)
     if persist:
         ordered = materialize(ordered)
-    return CleanRuns(rows=ordered, quarantine=quarantine, roles=roles, chunk_rows=chunk_rows)
+    return CleanRuns(rows=ordered, quarantine=quarantine, roles=roles, chunk_rows=chunk_rows,
+                     long_runs=long_runs)
 
 
-def fill_within_runs(rows: DataFrame, cols: list[str], key: str, chunk_rows: int) -> DataFrame:
+def fill_within_runs(rows: DataFrame, cols: list[str], key: str,
+                     chunk_rows: int | None) -> DataFrame:
     """Forward-fill, then back-fill, each column within its run, never across runs.
 
     A NULL takes the last non-NULL value at an earlier position, else the first
