@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtrace.functions.ordering import global_order_index
-from runtrace.models import bundle, trees
+from runtrace.models import bundle, sequence_model, trees
 from runtrace.operators import requests as rq
 from runtrace.plans import feature_jobs
 from runtrace.plans.request_jobs import observed_targets
@@ -240,3 +240,72 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         columns, scorer=request_scorer(predictor)))
     return inc.read_batches(spark, f"{store}/responses")
 
+
+
+# ---------------------------------------------------------------- sequence model
+SEQ_PARAMS = sequence_model.SequenceParams(epochs=6, lr=1e-2)
+SWEEP_SEQ_EPOCHS = 4
+SWEEP_SEQ_CONFIGS = 1
+SWEEP_SEEDS = 3
+
+
+def _ready_tables(spark: SparkSession, tables_dir: str):
+    r = runs(spark, tables_dir)
+    return r.rows, observed_targets(spark, tables_dir)
+
+
+def train_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the sequence model with a holdout and train-only scaling, save it,
+    and return its checkpoint history (best epoch flagged)."""
+    rows, targets = _ready_tables(spark, tables_dir)
+    trained = sequence_model.train(rows, targets, SEQ_PARAMS, SEED)
+    path = inc.new_store(spark, "sequence-model")
+    sequence_model.save(spark, path, trained)
+    hist = sequence_model.history_frame(spark, trained["history"], trial_id=0, seed=SEED)
+    return hist.withColumn("best", F.col("epoch") == F.lit(trained["best_epoch"])).withColumn(
+        "model_path", F.lit(path))
+
+
+def predict_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save a sequence model, load it back and score every
+    model-ready run of run_obs."""
+    rows, targets = _ready_tables(spark, tables_dir)
+    trained = sequence_model.train(rows, targets, SEQ_PARAMS, SEED)
+    path = inc.new_store(spark, "sequence-model")
+    sequence_model.save(spark, path, trained)
+    return bundle.load_predictor(spark, path).predict(rows)
+
+
+def sweep_sequence_model(spark: SparkSession, tables_dir: str,
+                         n_configs: int = SWEEP_SEQ_CONFIGS, seed: int = SEED) -> DataFrame:
+    """Score the anchor and sampled configurations on consecutive seeds,
+    select the highest mean validation R² (first on ties) and refit it on all
+    runs; returns one row per configuration with the seeds' mean and spread."""
+    rows, targets = _ready_tables(spark, tables_dir)
+    grid = [c for c in sequence_model.grid_configs() if c != sequence_model.ANCHOR]
+    table = spark.createDataFrame([(i,) for i in range(len(grid))], "i int")
+    picked = (table.withColumn("_h", F.xxhash64(F.lit(seed), "i")).orderBy("_h", "i")
+              .limit(n_configs).collect())
+    configs = [sequence_model.ANCHOR] + [grid[p["i"]] for p in picked]
+    store = inc.new_store(spark, "sequence-sweep")
+    for trial_id, cfg in enumerate(configs):
+        params = sequence_model.SequenceParams(**{**SEQ_PARAMS.__dict__, **cfg,
+                                                  "epochs": SWEEP_SEQ_EPOCHS})
+        for s in range(seed, seed + SWEEP_SEEDS):
+            trained = sequence_model.train(rows, targets, params, s)
+            best = [h for h in trained["history"] if h["epoch"] == trained["best_epoch"]]
+            hist = sequence_model.history_frame(spark, best, trial_id=trial_id, seed=s)
+            trial = hist.select(*[F.lit(v).alias(k) for k, v in cfg.items()], "*")
+            inc.write_batch(trial, f"{store}/trials", trial_id * 1000 + s)
+    log = inc.read_batches(spark, f"{store}/trials")
+    aggs = [F.count(F.lit(1)).alias("n_seeds")]
+    for m in ("train_mse", "val_rmse", "val_mae", "val_r2"):
+        aggs += [F.avg(m).alias(f"{m}_mean"), F.stddev_pop(m).alias(f"{m}_std")]
+    summary = log.groupBy("trial_id", *sequence_model.GRID).agg(*aggs)
+    best = summary.orderBy(F.desc_nulls_last("val_r2_mean"), "trial_id").first()
+    cfg = {k: best[k] for k in sequence_model.GRID}
+    params = sequence_model.SequenceParams(**{**SEQ_PARAMS.__dict__, **cfg,
+                                              "epochs": SWEEP_SEQ_EPOCHS})
+    trained = sequence_model.train(rows, targets, params, seed, refit_all=True)
+    sequence_model.save(spark, f"{store}/model", trained)
+    return summary.withColumn("selected", F.col("trial_id") == F.lit(best["trial_id"]))
