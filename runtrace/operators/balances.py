@@ -96,7 +96,7 @@ def balance_columns(columns) -> list[Column]:
     return out
 
 
-def balance_table(rows: DataFrame, chunk_rows: int, roles: RunRoles = DEFAULT_ROLES,
+def balance_table(rows: DataFrame, chunk_rows: int | None, roles: RunRoles = DEFAULT_ROLES,
                   with_meta: bool = True) -> DataFrame:
     """Per run: duration and sample count, substrate balances and cell density."""
     terms = with_trapezoid_terms(rows, integral_inputs(rows.columns), chunk_rows, roles)
@@ -106,12 +106,12 @@ def balance_table(rows: DataFrame, chunk_rows: int, roles: RunRoles = DEFAULT_RO
     return per_run.select(roles.key, *meta, *balance_columns(rows.columns))
 
 
-def substrate_balance(rows: DataFrame, chunk_rows: int, roles: RunRoles = DEFAULT_ROLES):
+def substrate_balance(rows: DataFrame, chunk_rows: int | None, roles: RunRoles = DEFAULT_ROLES):
     cols = [c for c in rows.columns if not (c == VCD or c == LYSED)]
     return balance_table(rows.select(*cols), chunk_rows, roles, with_meta=False)
 
 
-def cell_density_features(rows: DataFrame, chunk_rows: int, roles: RunRoles = DEFAULT_ROLES):
+def cell_density_features(rows: DataFrame, chunk_rows: int | None, roles: RunRoles = DEFAULT_ROLES):
     feeds = {f for _, f in FEED_PAIRS}
     cols = [c for c in rows.columns if c not in feeds]
     return balance_table(rows.select(*cols), chunk_rows, roles, with_meta=False)

@@ -19,7 +19,7 @@ def point(time: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.struct(F.col(time).alias("t"), value.alias("x")))
 
 
-def with_trapezoid_terms(rows: DataFrame, values: dict[str, Column], chunk_rows: int,
+def with_trapezoid_terms(rows: DataFrame, values: dict[str, Column], chunk_rows: int | None,
                          roles: RunRoles = DEFAULT_ROLES) -> DataFrame:
     """Add `_trap_{name}`: the trapezoid from the previous non-NULL point to
     this one (NULL at the first point and at NULL samples), and `_pt_{name}`,
@@ -47,7 +47,7 @@ def trapezoid_aggs(name: str, out: str, n_out: str | None = None) -> list[Column
     return aggs
 
 
-def run_auc(rows: DataFrame, chunk_rows: int, roles: RunRoles = DEFAULT_ROLES) -> DataFrame:
+def run_auc(rows: DataFrame, chunk_rows: int | None, roles: RunRoles = DEFAULT_ROLES) -> DataFrame:
     """Per run and channel (controls then states), the signed trapezoid integral
     over real time and the number of non-NULL points."""
     channels = roles.channels(rows.columns)

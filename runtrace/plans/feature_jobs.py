@@ -73,14 +73,14 @@ def feature_table(r: CleanRuns) -> DataFrame:
     statics = balances.static_features(r.rows, r.roles)
     signals = signal_feature_table(r)
     grown = growth.growth_features(r.rows, GROWTH_CHANNEL, r.roles)
-    bal = balances.balance_table(r.rows, r.chunk_rows, r.roles, with_meta=False)
+    bal = balances.balance_table(r.rows, r.edge_chunk_rows, r.roles, with_meta=False)
     joined = statics.join(signals, key).join(grown, key).join(bal, key)
     return joined.select(key, *[f for f, _ in feature_names(r.columns, r.roles)])
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model features of every run and its valid titer (NULL without one)."""
-    r = runs(spark, tables_dir)
+    r = runs(spark, tables_dir, persist=True)
     targets = valid_targets(titers(spark, tables_dir))
     return feature_table(r).join(targets, r.roles.key, "left")
 
@@ -99,7 +99,7 @@ def growth_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def growth_curve_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted growth curves on 100 evenly spaced positions per run."""
-    r = runs(spark, tables_dir)
+    r = runs(spark, tables_dir, persist=True)
     fit = growth.growth_fit(r.rows, GROWTH_CHANNEL, r.roles)
     bounds = growth.growth_seed(r.rows, GROWTH_CHANNEL, r.roles).select(
         r.roles.key, "t_lo", "t_hi")

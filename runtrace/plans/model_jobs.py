@@ -33,7 +33,7 @@ SWEEP_CONFIGS = 2
 def training_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     """The feature matrix with valid titers of observed runs, checkpointed
     once, and its feature columns in model order."""
-    r = runs(spark, tables_dir)
+    r = runs(spark, tables_dir, persist=True)
     features = [f for f, _ in feature_jobs.feature_names(r.columns, r.roles)]
     targets = observed_targets(spark, tables_dir)
     matrix = feature_jobs.feature_table(r).join(targets, KEY, "left")
@@ -250,7 +250,7 @@ SWEEP_SEEDS = 3
 
 
 def _ready_tables(spark: SparkSession, tables_dir: str):
-    r = runs(spark, tables_dir)
+    r = runs(spark, tables_dir, persist=True)
     return r.rows, observed_targets(spark, tables_dir)
 
 

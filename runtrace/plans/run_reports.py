@@ -33,13 +33,13 @@ def static_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and channel: signed trapezoid integral over real time."""
     r = runs(spark, tables_dir)
-    return integrals.run_auc(r.rows, r.chunk_rows)
+    return integrals.run_auc(r.rows, r.edge_chunk_rows)
 
 
 def substrate_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: glucose and glutamine initial, final, fed and consumed."""
     r = runs(spark, tables_dir)
-    return balances.substrate_balance(r.rows, r.chunk_rows)
+    return balances.substrate_balance(r.rows, r.edge_chunk_rows)
 
 
 def total_cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,14 +52,14 @@ def total_cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_density_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: initial, final, maximum and time integral of total cell density."""
     r = runs(spark, tables_dir)
-    return balances.cell_density_features(r.rows, r.chunk_rows)
+    return balances.cell_density_features(r.rows, r.edge_chunk_rows)
 
 
 def run_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: duration, sample count, substrate balances, cell density and
     the run's titer when it has exactly one valid titer row."""
     r = runs(spark, tables_dir)
-    report = balances.balance_table(r.rows, r.chunk_rows)
+    report = balances.balance_table(r.rows, r.edge_chunk_rows)
     targets = valid_targets(titers(spark, tables_dir))
     return report.join(targets, DEFAULT_ROLES.key, "left")
 

@@ -27,7 +27,7 @@ def observed_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_ready(spark: SparkSession, tables_dir: str):
-    r = runs(spark, tables_dir)
+    r = runs(spark, tables_dir, persist=True)
     targets = valid_targets(titers(spark, tables_dir))
     rows, ids = sequences.model_ready(r.rows, targets, r.roles)
     return r, rows, ids

@@ -90,7 +90,7 @@ def signal_feature_table(r: CleanRuns, channels: Sequence[str] | None = None) ->
 
 def signal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 25 signal statistics for every run and state channel, in one wide table."""
-    return signal_feature_table(runs(spark, tables_dir))
+    return signal_feature_table(runs(spark, tables_dir, persist=True))
 
 
 def apply_reducers(r: CleanRuns, channel: str,

@@ -173,7 +173,7 @@ def upsert_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: in
     touched = spark.read.parquet(f"{store}/rows/{BATCH}={batch_id}").select(key).distinct()
     history = read_batches(spark, f"{store}/rows").join(touched, key, "left_semi")
     cleaned = clean_runs(history, roles)
-    features = balances.balance_table(cleaned.rows, cleaned.chunk_rows, roles)
+    features = balances.balance_table(cleaned.rows, cleaned.edge_chunk_rows, roles)
     write_batch(features, f"{store}/features", batch_id)
 
 
