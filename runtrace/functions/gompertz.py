@@ -47,7 +47,7 @@ def _normal_equations(t, y, m, th):
         np.einsum("rt,rt->r", r, r)
 
 
-def _log_b(p):
+def to_log_b(p):
     """Parameters with `b` replaced by its logarithm, the scale it is fitted on."""
     return np.concatenate([p[:, :1], np.log(p[:, 1:2]), p[:, 2:]], axis=1)
 
@@ -59,7 +59,7 @@ def fit(t, y, m, start, lo, hi, max_iter: int = MAX_ITER):
     `lo`, `hi` are (runs, 5) arrays over (a, b, t_i, k_g, y0) with `b` on its
     natural scale.  Returns the parameters and the sums of squared residuals.
     """
-    th, lo_t, hi_t = _log_b(start), _log_b(lo), _log_b(hi)
+    th, lo_t, hi_t = to_log_b(start), to_log_b(lo), to_log_b(hi)
     th = np.clip(th, lo_t, hi_t)
     lam = np.full(len(th), 1e-3)
     jtj, jtr, sse = _normal_equations(t, y, m, th)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runtrace.functions import gompertz as gz
-from runtrace.functions.ordering import POS
+from runtrace.functions.ordering import POS, order_within_groups
 from runtrace.roles import DEFAULT_ROLES, RunRoles
+from runtrace.session import materialize
 
 MIN_POINTS = 6
 PARAMS = ("a", "b", "t_i", "k_g", "y0")
@@ -147,25 +148,166 @@ def _fit_batches(batches):
         yield out
 
 
-def growth_fit(rows: DataFrame, channel: str = "x_vcd", roles: RunRoles = DEFAULT_ROLES
-               ) -> DataFrame:
+DEFAULT_ARRAY_ROWS = 1 << 16
+
+
+def growth_fit(rows: DataFrame, channel: str = "x_vcd", roles: RunRoles = DEFAULT_ROLES,
+               array_rows: int = DEFAULT_ARRAY_ROWS) -> DataFrame:
     """Per run: fitted parameters `a, b, t_i, k_g, y0`, `r2` against the
     unfloored points and `ok` (1 for a fit within bounds, else 0 with NULL
-    parameters; ineligible runs give 0)."""
+    parameters; ineligible runs give 0).
+
+    Runs with up to `array_rows` points are fitted in Arrow batches; longer
+    runs (at most total_rows / array_rows of them) are fitted by
+    `long_run_fit`, whose sums run as Spark aggregations over their points."""
     key = roles.key
-    pts = _points(rows, channel, key)
+    counts = rows.filter(F.col(channel).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_np"))
+    long_ids = counts.filter(F.col("_np") > array_rows).select(key)
+    short_rows = rows.join(F.broadcast(long_ids), key, "left_anti")
+    pts = _points(short_rows, channel, key)
     seeded = pts.select(key, "t", "y", *[e.alias(c) for c, e in
                                           _seed_from_arrays(F.col("t"), F.col("y")).items()])
     fitted = seeded.select(F.col(key).alias("exp_id"), "t", "y", *SEED_COLUMNS).mapInPandas(
         _fit_batches, _FIT_SCHEMA)
     if key != "exp_id":
         fitted = fitted.withColumnRenamed("exp_id", key)
+    if not long_ids.isEmpty():
+        long_rows = rows.join(F.broadcast(long_ids), key, "left_semi")
+        fitted = fitted.unionByName(long_run_fit(long_rows, channel, key))
     runs = rows.select(key).distinct()
     out = runs.join(fitted, key, "left")
     return out.select(key, *[F.col(c) for c in (*PARAMS, "r2")],
                       F.coalesce(F.col("ok"), F.lit(0.0)).alias("ok"))
 
 
+def _long_points(rows: DataFrame, channel: str, key: str) -> DataFrame:
+    y = F.col(channel)
+    return materialize(rows.filter(y.isNotNull()).select(
+        key, F.col(POS).cast("double").alias("t"), y.alias("y_raw"),
+        F.greatest(y, F.lit(gz.Y_FLOOR)).alias("y")))
+
+
+def long_run_seeds(points: DataFrame, key: str) -> pd.DataFrame:
+    """Seeds of the long runs (one row each) from aggregations and a value rank."""
+    base = points.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("tmin"), F.max("t").alias("tmax"),
+        F.min("y").alias("ymin"), F.max("y").alias("ymax"))
+    ranked, _ = order_within_groups(points.withColumn("_neg", -F.col("y")), [key],
+                                    ["_neg", "t"], pos_col="_r", n_col="_n", chunk_col=None,
+                                    checkpoint=False)
+    top = ranked.filter(F.col("_r") == F.floor(F.col("_n") * F.lit(0.05))).select(
+        key, F.col("y").alias("top"))
+    cut = points.join(top, key).filter(F.col("y") >= F.col("top")).groupBy(key).agg(
+        F.min("t").alias("t_cut"))
+    withcut = base.join(cut, key)
+    lb = F.log(F.col("y") - F.col("ymin") * 0.9 + F.lit(gz.Y_FLOOR))
+    slope = (points.join(withcut, key).filter(F.col("t") <= F.col("t_cut"))
+             .groupBy(key).agg(F.regr_slope(lb, F.col("t")).alias("slope"),
+                               F.count(F.lit(1)).alias("_m")))
+    pdf = withcut.join(slope, key).toPandas()
+    rng = np.maximum(pdf["ymax"] - pdf["ymin"], gz.Y_FLOOR)
+    sl = np.where(pdf["_m"] <= 1, 0.01, pdf["slope"].fillna(0.01))
+    return pd.DataFrame({
+        key: pdf[key], "eligible": (pdf["n"] >= MIN_POINTS) & (pdf["tmax"] > pdf["tmin"]),
+        "a": rng, "b": 1.0, "t_i": np.clip(pdf["t_cut"], pdf["tmin"], pdf["tmax"]),
+        "k_g": np.clip(np.maximum(sl, 0.01), gz.K_LO, gz.K_HI),
+        "y0": np.clip(0.9 * pdf["ymin"], 0.0, pdf["ymin"]), "a_lo": 0.1 * rng, "a_hi": 3 * rng,
+        "t_lo": pdf["tmin"], "t_hi": pdf["tmax"], "y0_hi": pdf["ymin"]})
+
+
+def _curve_sums(spark, points: DataFrame, key: str, theta: np.ndarray, ids: list) -> tuple:
+    """Normal equations and squared error of every (run, start) at `theta`
+    (rows in `ids` order, b on a log scale), summed over the run's points."""
+    par = spark.createDataFrame(
+        [(k, i, *map(float, th)) for i, (k, th) in enumerate(zip(ids, theta))],
+        f"{key} string, _i int, _a double, _u double, _ti double, _k double, _y0 double")
+    j = points.join(F.broadcast(par), key)
+    e = F.exp(F.least(F.greatest(-F.col("_k") * (F.col("t") - F.col("_ti")), F.lit(-700.0)),
+                      F.lit(700.0)))
+    g = F.exp(-F.exp(F.col("_u")) * e)
+    abge = F.col("_a") * F.exp(F.col("_u")) * g * e
+    jac = [g, -abge, -abge * F.col("_k"), abge * (F.col("t") - F.col("_ti")), F.lit(1.0)]
+    r = F.col("y") - (F.col("_y0") + F.col("_a") * g)
+    aggs = [F.sum(jac[a] * jac[b]).alias(f"m{a}{b}") for a in range(5) for b in range(a, 5)]
+    aggs += [F.sum(jac[a] * r).alias(f"v{a}") for a in range(5)] + [F.sum(r * r).alias("sse")]
+    got = {row["_i"]: row for row in j.groupBy("_i").agg(*aggs).collect()}
+    n = len(ids)
+    jtj, jtr, sse = np.zeros((n, 5, 5)), np.zeros((n, 5)), np.full(n, np.inf)
+    for i, row in got.items():
+        for a in range(5):
+            jtr[i, a] = row[f"v{a}"]
+            for b in range(a, 5):
+                jtj[i, a, b] = jtj[i, b, a] = row[f"m{a}{b}"]
+        sse[i] = row["sse"]
+    return jtj, jtr, sse
+
+
+def long_run_fit(rows: DataFrame, channel: str, key: str,
+                 max_iter: int = gz.MAX_ITER) -> DataFrame:
+    """Bounded Levenberg–Marquardt fits of long runs, several starts each.
+    Each iteration is one Spark aggregation over the runs' points; the driver
+    holds five parameters per run and start."""
+    spark = rows.sparkSession
+    points = _long_points(rows, channel, key)
+    seeds = long_run_seeds(points, key)
+    seeds = seeds[seeds["eligible"]].reset_index(drop=True)
+    out_schema = f"{key} string, a double, b double, t_i double, k_g double, y0 double, " \
+                 "r2 double, ok double"
+    if seeds.empty:
+        return spark.createDataFrame([], out_schema)
+    start = seeds[list(PARAMS)].to_numpy(float)
+    n = len(seeds)
+    lo = np.column_stack([seeds["a_lo"], np.full(n, gz.B_LO), seeds["t_lo"],
+                          np.full(n, gz.K_LO), np.zeros(n)])
+    hi = np.column_stack([seeds["a_hi"], np.full(n, gz.B_HI), seeds["t_hi"],
+                          np.full(n, gz.K_HI), seeds["y0_hi"]])
+    mid = (lo[:, 2] + hi[:, 2]) / 2
+    starts = [start]
+    for kg, ti in ((0.3, mid), (1.0, mid), (0.1, lo[:, 2])):
+        s = start.copy()
+        s[:, 2], s[:, 3] = ti, kg
+        starts.append(s)
+    ids = [k for _ in starts for k in seeds[key]]
+    lo_t, hi_t = gz.to_log_b(np.vstack([lo] * len(starts))), gz.to_log_b(np.vstack([hi] * len(starts)))
+    theta = np.clip(gz.to_log_b(np.vstack(starts)), lo_t, hi_t)
+    lam = np.full(len(ids), 1e-3)
+    jtj, jtr, sse = _curve_sums(spark, points, key, theta, ids)
+    eye = np.eye(5)
+    stall = 0
+    for _ in range(max_iter):
+        damp = jtj + lam[:, None, None] * (jtj * eye + 1e-12 * eye)
+        step = np.stack([np.linalg.lstsq(d, g, rcond=None)[0] for d, g in zip(damp, jtr)])
+        trial = np.clip(theta + np.nan_to_num(step), lo_t, hi_t)
+        t_jtj, t_jtr, t_sse = _curve_sums(spark, points, key, trial, ids)
+        better = t_sse < sse
+        with np.errstate(invalid="ignore", divide="ignore"):
+            gain = np.where(better, (sse - t_sse) / np.maximum(sse, 1e-300), 0.0)
+        stall = 0 if (gain > 1e-10).any() else stall + 1
+        theta = np.where(better[:, None], trial, theta)
+        jtj = np.where(better[:, None, None], t_jtj, jtj)
+        jtr = np.where(better[:, None], t_jtr, jtr)
+        sse = np.where(better, t_sse, sse)
+        lam = np.where(better, np.maximum(lam / 3.0, 1e-12), np.minimum(lam * 4.0, 1e12))
+        if stall >= 12 or (not better.any() and (lam >= 1e12).all()):
+            break
+    best = sse.reshape(len(starts), n).argmin(0)
+    chosen = theta.reshape(len(starts), n, 5)[best, np.arange(n)]
+    chosen[:, 1] = np.exp(chosen[:, 1])
+    fit = pd.DataFrame({key: seeds[key], **{c: chosen[:, j] for j, c in enumerate(PARAMS)}})
+    fit_df = spark.createDataFrame(fit, f"{key} string, a double, b double, t_i double, "
+                                        "k_g double, y0 double")
+    curve = F.col("y0") + F.col("a") * F.exp(-F.col("b") * F.exp(
+        -F.col("k_g") * (F.col("t") - F.col("t_i"))))
+    quality = points.join(F.broadcast(fit_df), key).groupBy(key).agg(
+        F.sum((F.col("y_raw") - curve) ** 2).alias("_ssr"),
+        (F.var_pop("y_raw") * F.count(F.lit(1))).alias("_sst"))
+    ok = F.lit(1.0)
+    return fit_df.join(quality, key).select(
+        key, *PARAMS, F.when(F.col("_sst") > 0, 1 - F.col("_ssr") / F.col("_sst")).alias("r2"),
+        ok.alias("ok"))
+
+
 def growth_features(rows: DataFrame, channel: str = "x_vcd",
                     roles: RunRoles = DEFAULT_ROLES) -> DataFrame:
     """The seven growth columns `gompertz_{channel}_{a,b,t_i,k_g,y0,r2,ok}`."""

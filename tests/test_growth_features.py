@@ -101,3 +101,23 @@ def test_feature_matrix_shape(spark, small_dir):
     n_runs = clean_runs(spark.read.parquet(f"{small_dir}/run_obs.parquet")).rows.select(
         "exp_id").distinct().count()
     assert fm.count() == n_runs
+
+
+def test_long_runs_are_fitted_by_aggregation(spark):
+    truth = {"A": (5.0, 2.0, 9.0, 0.4, 0.3), "B": (12.0, 1.0, 14.0, 0.25, 0.5)}
+    t = np.arange(30.0)
+    rng = np.random.default_rng(4)
+    runs_ = {e: {"x_vcd": list(gz.curve(t, *p) + rng.normal(0, 0.05, t.size))}
+             for e, p in truth.items()}
+    runs_["C"] = {"x_vcd": [1.0, 2.0, 3.0]}
+    r = clean_runs(run_table(spark, runs_))
+    short = {x["exp_id"]: x for x in growth.growth_fit(r.rows).collect()}
+    long_ = {x["exp_id"]: x for x in growth.growth_fit(r.rows, array_rows=10).collect()}
+    assert long_["C"]["ok"] == 0.0 and long_["C"]["a"] is None
+    for e in truth:
+        assert long_[e]["ok"] == 1.0
+        y = np.asarray(runs_[e]["x_vcd"])
+        sse = {k: float(((y - gz.curve(t, *(d[e][c] for c in growth.PARAMS))) ** 2).sum())
+               for k, d in (("short", short), ("long", long_))}
+        assert sse["long"] <= sse["short"] * 1.01 + 1e-9
+        assert long_[e]["r2"] == pytest.approx(short[e]["r2"], abs=1e-3)
