@@ -15,10 +15,11 @@ broadcast.  Three statistics need more than one pass:
   runs rank their values through the range-partitioned numbering of
   `order_within_groups` and read the order statistics from the ranks;
 * entropy: counts of (run, channel, value), then a sum per run and channel;
-* autocorrelation: in-array for runs up to `array_rows` samples, evaluating
-  lags in order and stopping at the first one found; longer runs test lags
-  in doubling batches with a self-join on position, which is keyed by
-  (run, position) and so spreads one run over all tasks.
+* autocorrelation: in-array for runs up to 256 samples, evaluating lags in
+  order and stopping at the first one found; up to `array_rows` samples by an
+  FFT in `mapInPandas`; longer runs test lags in doubling batches with a
+  self-join on position, which is keyed by (run, position) and so spreads one
+  run over all tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -277,6 +281,41 @@ def _first_lag_expr(arr: str) -> Column:
       END""")
 
 
+EXPRESSION_ROWS = 256
+_LAG_SCHEMA = "_key string, channel string, n long, first_lag double"
+
+
+def first_lag_fft(a: np.ndarray) -> float | None:
+    """First lag in 1..n//3 with autocorrelation below 1/e, from an FFT of the
+    centred signal; lags within 1e-9 of the threshold are re-checked with
+    exact sums."""
+    n = len(a)
+    if n // 3 < 1:
+        return None
+    d = a - a.mean()
+    v = float(np.mean(d * d))
+    size = 1 << int(np.ceil(np.log2(2 * n)))
+    f = np.fft.rfft(d, size)
+    raw = np.fft.irfft(f * np.conj(f), size)[:n]
+    ks = np.arange(1, n // 3 + 1)
+    r = raw[ks] / (n - ks) / v
+    for k, rk in zip(ks, r):
+        if abs(rk - INV_E) <= 1e-9:
+            rk = float(np.dot(d[:n - k], d[k:])) / (n - k) / v
+        if rk < INV_E:
+            return float(k)
+    return None
+
+
+def _fft_lag_batches(batches):
+    for pdf in batches:
+        lags = [b if b is not None and not pd.isna(b) else
+                (None if a is None else first_lag_fft(np.asarray(a, dtype=float)))
+                for a, b in zip(pdf["_a"], pdf["_base"])]
+        yield pd.DataFrame({"_key": pdf["_key"], "channel": pdf["channel"], "n": pdf["n"],
+                            "first_lag": lags})
+
+
 def autocorrelation_long(rows: DataFrame, channels: Sequence[str], chunk_rows: int,
                          roles: RunRoles = DEFAULT_ROLES,
                          array_rows: int = DEFAULT_ARRAY_ROWS) -> DataFrame:
@@ -295,12 +334,18 @@ def autocorrelation_long(rows: DataFrame, channels: Sequence[str], chunk_rows: i
         .alias("_pts"))
     base = (F.when(F.col("_nn") < F.col("n"), F.lit(None).cast("double"))
             .when(F.col("_max") == F.col("_min"), F.lit(1.0)))
-    small = (stats.filter(F.col("n") <= array_rows)
-             .withColumn("_a", F.transform("_pts", lambda s: s["x"]))
-             .select(key, "channel", F.col("n").cast("long").alias("n"),
-                     F.coalesce(base, F.when(F.col("_nn") == F.col("n"),
-                                             _first_lag_expr("_a").cast("double")))
-                     .alias("first_lag")))
+    arrays = stats.filter(F.col("n") <= array_rows).withColumn(
+        "_a", F.transform("_pts", lambda s: s["x"]))
+    short = arrays.filter(F.col("n") <= EXPRESSION_ROWS).select(
+        key, "channel", F.col("n").cast("long").alias("n"),
+        F.coalesce(base, F.when(F.col("_nn") == F.col("n"),
+                                _first_lag_expr("_a").cast("double"))).alias("first_lag"))
+    mid = arrays.filter(F.col("n") > EXPRESSION_ROWS).select(
+        F.col(key).alias("_key"), "channel", F.col("n").cast("long").alias("n"),
+        base.alias("_base"), F.when((F.col("_nn") == F.col("n")) & base.isNull(), F.col("_a"))
+        .alias("_a"))
+    mid = mid.mapInPandas(_fft_lag_batches, _LAG_SCHEMA).withColumnRenamed("_key", key)
+    small = short.unionByName(mid)
     big_stats = stats.filter(F.col("n") > array_rows).drop("_pts")
     if rows.filter(F.col(GROUP_N) > array_rows).isEmpty():
         return small

@@ -97,3 +97,18 @@ def test_wide_features(spark, small_dir):
     assert df.columns[1] == "tsfel_x_vcd_Absolute energy"
     raw_runs = spark.read.parquet(f"{small_dir}/run_obs.parquet")
     assert df.count() == clean_runs(raw_runs).rows.select("exp_id").distinct().count()
+
+
+def test_fft_lag_matches_direct_sums():
+    import numpy as np
+    rng = np.random.default_rng(0)
+    for n in (5, 40, 300, 1000):
+        for a in (np.cumsum(rng.normal(size=n)), rng.normal(size=n), np.sin(np.arange(n) / 7)):
+            d = a - a.mean()
+            v = np.mean(d * d)
+            want = None
+            for k in range(1, n // 3 + 1):
+                if np.dot(d[:n - k], d[k:]) / (n - k) / v < np.exp(-1):
+                    want = float(k)
+                    break
+            assert sig.first_lag_fft(a) == want
