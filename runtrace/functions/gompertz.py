@@ -64,6 +64,7 @@ def fit(t, y, m, start, lo, hi, max_iter: int = MAX_ITER):
     lam = np.full(len(th), 1e-3)
     jtj, jtr, sse = _normal_equations(t, y, m, th)
     eye = np.eye(5)
+    stall = 0
     for _ in range(max_iter):
         damp = jtj + lam[:, None, None] * (jtj * eye + 1e-12 * eye)
         try:
@@ -73,9 +74,12 @@ def fit(t, y, m, start, lo, hi, max_iter: int = MAX_ITER):
         trial = np.clip(th + np.nan_to_num(step), lo_t, hi_t)
         trial_sse = _sse(t, y, m, trial)
         better = trial_sse < sse
+        with np.errstate(invalid="ignore", divide="ignore"):
+            gain = np.where(better, (sse - trial_sse) / np.maximum(sse, 1e-300), 0.0)
+        stall = 0 if (gain > 1e-10).any() else stall + 1
         th = np.where(better[:, None], trial, th)
         lam = np.where(better, np.maximum(lam / 3.0, 1e-12), np.minimum(lam * 4.0, 1e12))
-        if not better.any() and (lam >= 1e12).all():
+        if stall >= 12 or (not better.any() and (lam >= 1e12).all()):
             break
         jtj, jtr, sse = _normal_equations(t, y, m, th)
     out = th.copy()

@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runtrace.functions import gompertz as gz
 from runtrace.functions.ordering import POS, order_within_groups
 from runtrace.roles import DEFAULT_ROLES, RunRoles
-from runtrace.session import materialize
+from runtrace.session import materialize, python_partitions
 
 MIN_POINTS = 6
 PARAMS = ("a", "b", "t_i", "k_g", "y0")
@@ -37,42 +37,56 @@ def _points(rows: DataFrame, channel: str, key: str) -> DataFrame:
                       F.transform("_p", lambda p: p["y"]).alias("y"))
 
 
-def _seed_from_arrays(t: Column, y: Column) -> dict[str, Column]:
-    """Seed columns from ordered point arrays (see `growth_seed`)."""
-    n = F.size(t)
-    yf = F.transform(y, lambda v: F.greatest(v, F.lit(gz.Y_FLOOR)))
-    ymin, ymax = F.array_min(yf), F.array_max(yf)
-    tmin, tmax = F.array_min(t), F.array_max(t)
-    rng = F.greatest(ymax - ymin, F.lit(gz.Y_FLOOR))
-    base = ymin * 0.9
-    k = F.floor(n * F.lit(0.05)).cast("int")
-    # The winsorised maximum is the (k+1)-th largest value; the cut is the
-    # first point reaching it.
-    top = F.get(F.sort_array(yf, asc=False), k)
-    cut = F.array_position(F.transform(yf, lambda v: v >= top), F.lit(True)) - 1
-    lx = F.slice(t, 1, cut + 1)
-    ly = F.transform(F.slice(yf, 1, cut + 1), lambda v: F.log(v - base + F.lit(gz.Y_FLOOR)))
-    m = F.size(lx).cast("double")
-    sx = F.aggregate(lx, F.lit(0.0), lambda s, v: s + v)
-    sy = F.aggregate(ly, F.lit(0.0), lambda s, v: s + v)
-    sxx = F.aggregate(lx, F.lit(0.0), lambda s, v: s + v * v)
-    sxy = F.aggregate(F.zip_with(lx, ly, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-    slope = F.when(cut == 0, F.lit(0.01)).otherwise(
-        F.try_divide(m * sxy - sx * sy, m * sxx - sx * sx))
-    eligible = (n >= MIN_POINTS) & (tmax > tmin)
+def _with_seed(pts: DataFrame) -> DataFrame:
+    """Add the seed columns (see `growth_seed`) to rows holding ordered point
+    arrays `t` and `y`.  Per-run scalars are computed in their own projection
+    before any per-element lambda uses them, so each is evaluated once per run."""
+    c = F.col
+    df = pts.withColumn("_yf", F.transform("y", lambda v: F.greatest(v, F.lit(gz.Y_FLOOR))))
+    df = df.select("*", F.size("t").alias("_n"), F.array_min("_yf").alias("_ymin"),
+                   F.array_max("_yf").alias("_ymax"), F.array_min("t").alias("_tmin"),
+                   F.array_max("t").alias("_tmax"))
+    # The winsorised maximum is the (k+1)-th largest value, k = floor(0.05 n);
+    # the cut is the first point reaching it.
+    df = df.select("*", F.get(F.sort_array("_yf", asc=False),
+                              F.floor(c("_n") * F.lit(0.05)).cast("int")).alias("_top"),
+                   (c("_ymin") * 0.9).alias("_base"),
+                   F.greatest(c("_ymax") - c("_ymin"), F.lit(gz.Y_FLOOR)).alias("_rng"))
+    # Scalars reach the per-element lambdas as repeated arrays, so the
+    # optimizer cannot inline a whole-array expression into every element.
+    reached = F.zip_with("_yf", F.array_repeat(c("_top"), c("_n")), lambda v, tp: v >= tp)
+    df = df.withColumn("_cut", F.array_position(reached, F.lit(True)) - 1)
+    head = F.slice("_yf", 1, c("_cut") + 1)
+    df = df.select("*", F.slice("t", 1, c("_cut") + 1).alias("_lx"),
+                   F.zip_with(head, F.array_repeat(c("_base"), F.size(head)),
+                              lambda v, b: F.log(v - b + F.lit(gz.Y_FLOOR))).alias("_ly"))
+    m = F.size("_lx").cast("double")
+    sums = {"_sx": F.aggregate("_lx", F.lit(0.0), lambda s_, v: s_ + v),
+            "_sy": F.aggregate("_ly", F.lit(0.0), lambda s_, v: s_ + v),
+            "_sxx": F.aggregate("_lx", F.lit(0.0), lambda s_, v: s_ + v * v),
+            "_sxy": F.aggregate(F.zip_with("_lx", "_ly", lambda x, y: x * y), F.lit(0.0),
+                                lambda s_, v: s_ + v)}
+    df = df.select("*", m.alias("_m"), *[e.alias(k) for k, e in sums.items()])
+    slope = F.when(c("_cut") == 0, F.lit(0.01)).otherwise(
+        F.try_divide(c("_m") * c("_sxy") - c("_sx") * c("_sy"),
+                     c("_m") * c("_sxx") - c("_sx") * c("_sx")))
+    eligible = (c("_n") >= MIN_POINTS) & (c("_tmax") > c("_tmin"))
 
     def clip(v, lo, hi):
         return F.least(F.greatest(v, lo), hi)
 
     cols = {
-        "eligible": eligible, "n_points": n.cast("long"),
-        "a": clip(rng, rng * 0.1, rng * 3), "b": F.lit(1.0),
-        "t_i": clip(F.get(t, cut), tmin, tmax),
+        "n_points": c("_n").cast("long"),
+        "a": clip(c("_rng"), c("_rng") * 0.1, c("_rng") * 3), "b": F.lit(1.0),
+        "t_i": clip(F.get("t", c("_cut")), c("_tmin"), c("_tmax")),
         "k_g": clip(F.greatest(slope, F.lit(0.01)), F.lit(gz.K_LO), F.lit(gz.K_HI)),
-        "y0": clip(base, F.lit(0.0), ymin),
-        "a_lo": rng * 0.1, "a_hi": rng * 3, "t_lo": tmin, "t_hi": tmax, "y0_hi": ymin,
+        "y0": clip(c("_base"), F.lit(0.0), c("_ymin")),
+        "a_lo": c("_rng") * 0.1, "a_hi": c("_rng") * 3, "t_lo": c("_tmin"),
+        "t_hi": c("_tmax"), "y0_hi": c("_ymin"),
     }
-    return {c: (e if c == "eligible" else F.when(eligible, e)) for c, e in cols.items()}
+    keep = [x for x in pts.columns]
+    return df.select(*keep, eligible.alias("eligible"),
+                     *[F.when(eligible, e).alias(k) for k, e in cols.items()])
 
 
 def growth_seed(rows: DataFrame, channel: str = "x_vcd",
@@ -82,7 +96,7 @@ def growth_seed(rows: DataFrame, channel: str = "x_vcd",
     key = roles.key
     pts = _points(rows, channel, key)
     runs = rows.select(key).distinct()
-    seeded = pts.select(key, *[e.alias(c) for c, e in _seed_from_arrays(F.col("t"), F.col("y")).items()])
+    seeded = _with_seed(pts).drop("t", "y")
     return runs.join(seeded, key, "left").select(
         key, F.coalesce(F.col("eligible"), F.lit(False)).alias("eligible"),
         *[F.col(c) for c in SEED_COLUMNS[1:]])
@@ -166,8 +180,8 @@ def growth_fit(rows: DataFrame, channel: str = "x_vcd", roles: RunRoles = DEFAUL
     long_ids = counts.filter(F.col("_np") > array_rows).select(key)
     short_rows = rows.join(F.broadcast(long_ids), key, "left_anti")
     pts = _points(short_rows, channel, key)
-    seeded = pts.select(key, "t", "y", *[e.alias(c) for c, e in
-                                          _seed_from_arrays(F.col("t"), F.col("y")).items()])
+    seeded = _with_seed(pts)
+    seeded = seeded.repartition(python_partitions(rows.sparkSession), key)
     fitted = seeded.select(F.col(key).alias("exp_id"), "t", "y", *SEED_COLUMNS).mapInPandas(
         _fit_batches, _FIT_SCHEMA)
     if key != "exp_id":

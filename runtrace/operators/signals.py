@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from runtrace.functions.ordering import (CHUNK, GROUP_N, POS, chunk_tails, chunk_window,
                                          order_within_groups)
 from runtrace.roles import DEFAULT_ROLES, RunRoles
-from runtrace.session import materialize
+from runtrace.session import materialize, python_partitions
 
 # Names of the 25 signal statistics, as used in feature column names
 # `tsfel_{channel}_{Name}`: the statistical group, then the temporal group.
@@ -267,17 +267,17 @@ def signal_entropy_long(rows: DataFrame, channels: Sequence[str],
     return per.select(key, "channel", F.col("n").cast("long").alias("n"), ent.alias("entropy"))
 
 
-def _first_lag_expr(arr: str) -> Column:
+def _first_lag_expr(pts: str) -> Column:
     """First lag in 1..floor(n/3) whose autocorrelation is below 1/e, on a
-    complete, ordered value array; lags are tried in order and the inner sum is
-    evaluated only until one is found."""
+    complete array of (position, value) structs in order; lags are tried in
+    order and the inner sum is evaluated only until one is found."""
     return F.expr(f"""
-      CASE WHEN size({arr}) div 3 < 1 THEN NULL ELSE
-        aggregate(sequence(1, size({arr}) div 3), CAST(NULL AS BIGINT), (found, k) ->
+      CASE WHEN size({pts}) div 3 < 1 THEN NULL ELSE
+        aggregate(sequence(1, size({pts}) div 3), CAST(NULL AS BIGINT), (found, k) ->
           CASE WHEN found IS NOT NULL THEN found
-               WHEN aggregate(sequence(0, size({arr}) - k - 1), 0D,
-                              (s, i) -> s + ({arr}[i] - _m) * ({arr}[i + k] - _m))
-                    / (size({arr}) - k) / _var < {INV_E!r} THEN k END)
+               WHEN aggregate(sequence(0, size({pts}) - k - 1), 0D,
+                              (s, i) -> s + ({pts}[i].x - _m) * ({pts}[i + k].x - _m))
+                    / (size({pts}) - k) / _var < {INV_E!r} THEN k END)
       END""")
 
 
@@ -339,12 +339,13 @@ def autocorrelation_long(rows: DataFrame, channels: Sequence[str], chunk_rows: i
     short = arrays.filter(F.col("n") <= EXPRESSION_ROWS).select(
         key, "channel", F.col("n").cast("long").alias("n"),
         F.coalesce(base, F.when(F.col("_nn") == F.col("n"),
-                                _first_lag_expr("_a").cast("double"))).alias("first_lag"))
+                                _first_lag_expr("_pts").cast("double"))).alias("first_lag"))
     mid = arrays.filter(F.col("n") > EXPRESSION_ROWS).select(
         F.col(key).alias("_key"), "channel", F.col("n").cast("long").alias("n"),
         base.alias("_base"), F.when((F.col("_nn") == F.col("n")) & base.isNull(), F.col("_a"))
         .alias("_a"))
-    mid = mid.mapInPandas(_fft_lag_batches, _LAG_SCHEMA).withColumnRenamed("_key", key)
+    mid = (mid.repartition(python_partitions(rows.sparkSession), "_key")
+           .mapInPandas(_fft_lag_batches, _LAG_SCHEMA).withColumnRenamed("_key", key))
     small = short.unionByName(mid)
     big_stats = stats.filter(F.col("n") > array_rows).drop("_pts")
     if rows.filter(F.col(GROUP_N) > array_rows).isEmpty():

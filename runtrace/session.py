@@ -42,3 +42,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def python_partitions(spark: SparkSession) -> int:
+    """Partitions for a stage that runs Python over Arrow batches: at least one
+    per core of the cluster, so small inputs are not coalesced onto one worker."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
