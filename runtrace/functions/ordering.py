@@ -114,6 +114,9 @@ def chunk_edges(rows: DataFrame, keys: Sequence[str], values: dict[str, Column],
         aggs.append(F.min_by(expr, F.when(expr.isNotNull(), F.col(pos_col))).alias(f"{name}__head"))
     summary = multi.groupBy(*keys, chunk_col).agg(*aggs)
     w = Window.partitionBy(*keys).orderBy(chunk_col)
+    # The first value after a chunk is the last one seen walking backwards
+    # (a growing frame, one pass).
+    w_back = Window.partitionBy(*keys).orderBy(F.desc(chunk_col)).rowsBetween(_UNB_PRE, -1)
     cols = [*keys, chunk_col]
     out = summary
     for name in values:
@@ -121,7 +124,7 @@ def chunk_edges(rows: DataFrame, keys: Sequence[str], values: dict[str, Column],
                .withColumn(f"{name}__before",
                            F.last(f"{name}__last", True).over(w.rowsBetween(_UNB_PRE, -1)))
                .withColumn(f"{name}__after",
-                           F.first(f"{name}__head", True).over(w.rowsBetween(1, _UNB_FOL)))
+                           F.last(f"{name}__head", True).over(w_back))
                .withColumn(f"{name}__first",
                            F.first(f"{name}__head", True).over(w.rowsBetween(_UNB_PRE, _UNB_FOL))))
         cols += [f"{name}__before", f"{name}__after", f"{name}__first"]

@@ -186,14 +186,16 @@ def resample_runs(rows: DataFrame, step: float, chunk_rows: int | None,
     base = _with_neighbour_rows(rows, [time], key, chunk_rows, prev=False, nxt=True)
     base = with_chunk_edges(base, [key], edge_values, chunk_rows)
     w = chunk_window([key])
+    # The nearest later point is the last one seen walking the run backwards:
+    # a growing frame, computed in one pass.
+    w_back = Window.partitionBy(key, CHUNK).orderBy(F.desc(POS)).rowsBetween(_UNB_PRE, -1)
     t0 = F.coalesce(F.col(f"{time}__first"),
                     F.first(time).over(w.rowsBetween(_UNB_PRE, _UNB_FOL)))
     extra = [t0.alias("_t0")]
     for c, p in pts.items():
         before = F.coalesce(F.last(p, True).over(w.rowsBetween(_UNB_PRE, 0)),
                             F.col(f"{c}__before"))
-        after = F.coalesce(F.first(p, True).over(w.rowsBetween(1, _UNB_FOL)),
-                           F.col(f"{c}__after"))
+        after = F.coalesce(F.last(p, True).over(w_back), F.col(f"{c}__after"))
         extra += [before.alias(f"_b_{c}"), after.alias(f"_a_{c}")]
     base = base.select(key, time, F.col(f"_next_{time}").alias("_tn"), *controls, *extra)
     t, tn, t0c = F.col(time), F.col("_tn"), F.col("_t0")

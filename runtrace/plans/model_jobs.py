@@ -181,7 +181,8 @@ def score_runs(spark: SparkSession, rows_raw: DataFrame, predictor: bundle.Predi
     rejected runs with their reason."""
     r = clean_runs(rows_raw)
     bodies = rq.runs_to_requests(r.rows, r.roles).withColumn("msg_id", F.lit(0).cast("long"))
-    checked = rq.validate(rq.parse_requests(bodies), rq.expected_variables(rows_raw.columns))
+    checked = materialize(rq.validate(rq.parse_requests(bodies),
+                                      rq.expected_variables(rows_raw.columns)))
     accepted = checked.filter("valid").select(F.col("experiment_id").alias(KEY))
     rejects = checked.filter(~F.col("valid")).select(F.col("experiment_id").alias(KEY), "reason")
     rows = r.rows.join(accepted, KEY, "left_semi")
