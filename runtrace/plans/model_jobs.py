@@ -185,8 +185,7 @@ def score_runs(spark: SparkSession, rows_raw: DataFrame, predictor: bundle.Predi
                                       rq.expected_variables(rows_raw.columns)))
     accepted = checked.filter("valid").select(F.col("experiment_id").alias(KEY))
     rejects = checked.filter(~F.col("valid")).select(F.col("experiment_id").alias(KEY), "reason")
-    rows = r.rows.join(accepted, KEY, "left_semi")
-    ok = clean_runs(rows.select(*rows_raw.columns))
+    ok = clean_runs(rows_raw.join(accepted, KEY, "left_semi"), persist=True)
     if predictor.model_type == "mean_baseline":
         feats = ok.rows.select(KEY).distinct()
     else:
@@ -218,7 +217,7 @@ def request_scorer(predictor: bundle.Predictor):
         if predictor.model_type == "mean_baseline":
             feats = keyed.select(KEY).distinct()
         else:
-            feats = feature_jobs.feature_table(clean_runs(keyed))
+            feats = feature_jobs.feature_table(clean_runs(keyed, persist=True))
         pred = predictor.predict(feats).select(F.col(KEY).cast("long").alias("msg_id"),
                                                "prediction")
         return accepted.join(pred, "msg_id").select(
