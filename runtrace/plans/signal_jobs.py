@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from runtrace.operators import signals as sig
 from runtrace.plans import sql_text
 from runtrace.plans.tables import runs
-from runtrace.roles import DEFAULT_ROLES
 from runtrace.sources.run_table import CleanRuns
 
 SUMMARY = ["mean", "variance", "std", "min", "max", "peak_to_peak", "median", "iqr", "rms",

@@ -17,3 +17,15 @@ CASES = [
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, odd_dir, name, sql, key):
     assert_same(getattr(rr, name)(spark, odd_dir), sql, odd_dir, key)
+
+
+def test_csv_run_table_reads_like_parquet(spark, small_dir, tmp_path):
+    from runtrace.sources.run_table import clean_runs, read_run_table
+    raw = spark.read.parquet(f"{small_dir}/run_obs.parquet")
+    (raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / "runs_csv")))
+    from_csv = read_run_table(spark, str(tmp_path / "runs_csv"), fmt="csv")
+    assert from_csv.schema == raw.schema
+    a = clean_runs(from_csv).table()
+    b = clean_runs(raw).table()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
