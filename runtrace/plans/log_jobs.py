@@ -46,7 +46,7 @@ def write_json_lines(report: DataFrame, path: str, mode: str = "overwrite") -> N
 # Plain SQL restating the jobs above, used by the tests.
 _M = ["train_mse", "train_rmse", "train_mae", "train_r2", "val_rmse", "val_mae", "val_r2"]
 _HIST = ("hist AS (SELECT DISTINCT trial_id, seed, epoch, "
-         + ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in _M)
+         + ", ".join(f"CASE WHEN isfinite({m}) OR isinf({m}) THEN {m} END AS {m}" for m in _M)
          + " FROM cde_history)")
 _BEST = f"""{_HIST},
 best AS (SELECT trial_id, seed, epoch, train_mse, val_rmse, val_mae, val_r2 FROM (
@@ -65,10 +65,10 @@ SELECT trial_id, count(*) AS n_seeds,
 FROM best GROUP BY trial_id"""
 _TRIALS = """trials AS (SELECT DISTINCT sweep_id, run_index, n_estimators, max_depth, learning_rate,
   subsample, colsample_bytree, min_child_weight, reg_lambda,
-  CASE WHEN isnan(xgb_r2) THEN NULL ELSE xgb_r2 END AS xgb_r2,
-  CASE WHEN isnan(xgb_rmse) THEN NULL ELSE xgb_rmse END AS xgb_rmse,
-  CASE WHEN isnan(baseline_r2) THEN NULL ELSE baseline_r2 END AS baseline_r2,
-  CASE WHEN isnan(runtime_s) THEN NULL ELSE runtime_s END AS runtime_s FROM tree_trials),
+  CASE WHEN isfinite(xgb_r2) OR isinf(xgb_r2) THEN xgb_r2 END AS xgb_r2,
+  CASE WHEN isfinite(xgb_rmse) OR isinf(xgb_rmse) THEN xgb_rmse END AS xgb_rmse,
+  CASE WHEN isfinite(baseline_r2) OR isinf(baseline_r2) THEN baseline_r2 END AS baseline_r2,
+  CASE WHEN isfinite(runtime_s) OR isinf(runtime_s) THEN runtime_s END AS runtime_s FROM tree_trials),
 top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sweep_id
   ORDER BY xgb_r2 DESC, run_index) AS rn FROM trials WHERE xgb_r2 IS NOT NULL) t WHERE rn = 1)"""
 BEST_TREE_CONFIG_SQL = f"""WITH {_TRIALS}

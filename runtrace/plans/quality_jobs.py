@@ -60,10 +60,10 @@ def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 _VALID = "y_titer IS NOT NULL AND isfinite(y_titer) AND y_titer > 0"
 LOAD_TITERS_SQL = f"WITH {sql_text.valid_titer_cte()} SELECT exp_id, y_titer FROM titer"
 DUPLICATE_TARGETS_SQL = """SELECT exp_id, count(*) AS n_rows,
-  count(DISTINCT CASE WHEN NOT isnan(y_titer) THEN y_titer END) AS n_values
+  count(DISTINCT CASE WHEN isfinite(y_titer) OR isinf(y_titer) THEN y_titer END) AS n_values
 FROM run_titers GROUP BY exp_id HAVING count(*) >= 2"""
 INVALID_TARGETS_SQL = f"""SELECT exp_id, y_titer,
-  CASE WHEN y_titer IS NULL OR isnan(y_titer) THEN 'missing'
+  CASE WHEN y_titer IS NULL OR NOT (isfinite(y_titer) OR isinf(y_titer)) THEN 'missing'
        WHEN isinf(y_titer) THEN 'not_finite' ELSE 'not_positive' END AS reason
 FROM run_titers WHERE NOT ({_VALID})"""
 MISSING_TARGETS_SQL = f"""SELECT exp_id, count(*) AS n_rows FROM (SELECT DISTINCT * FROM run_obs) d
