@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from runtrace.operators import balances, growth
 from runtrace.operators import signals as sig
+from runtrace.plans import sql_text
 from runtrace.plans.signal_jobs import feature_column, signal_feature_table
 from runtrace.plans.tables import read_table, runs, titers
 from runtrace.roles import DEFAULT_ROLES, RunRoles
@@ -104,3 +105,32 @@ def growth_curve_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     bounds = growth.growth_seed(r.rows, GROWTH_CHANNEL, r.roles).select(
         r.roles.key, "t_lo", "t_hi")
     return growth.growth_curve_grid(fit, bounds)
+
+
+# Plain SQL restating `growth_seed`, used by the tests.
+GROWTH_SEED_SQL = f"""WITH {sql_text.clean_cte()},
+pts AS (SELECT exp_id, CAST(pos AS DOUBLE) AS t, greatest(x_vcd, 1e-3) AS yf FROM clean
+        WHERE x_vcd IS NOT NULL),
+agg AS (SELECT exp_id, count(*) AS n, min(t) AS tmin, max(t) AS tmax, min(yf) AS ymin,
+          max(yf) AS ymax, list(yf ORDER BY t) AS ys, list(t ORDER BY t) AS ts FROM pts
+        GROUP BY exp_id),
+cut AS (SELECT *, list_position(list_transform(ys, lambda v: v >= top), true) - 1 AS cut FROM (
+          SELECT *, list_sort(ys, 'DESC')[CAST(floor(0.05 * n) AS BIGINT) + 1] AS top FROM agg)),
+slope AS (SELECT c.exp_id, regr_slope(ln(p.yf - 0.9 * c.ymin + 1e-3), p.t) AS s
+          FROM cut c JOIN pts p ON p.exp_id = c.exp_id AND p.t <= c.ts[c.cut + 1]
+          GROUP BY c.exp_id),
+seed AS (SELECT c.*, greatest(ymax - ymin, 1e-3) AS rng,
+           CASE WHEN cut = 0 THEN 0.01 ELSE s.s END AS slope,
+           n >= 6 AND tmax > tmin AS eligible
+         FROM cut c JOIN slope s USING (exp_id))
+SELECT r.exp_id, coalesce(eligible, false) AS eligible,
+  CASE WHEN eligible THEN n END AS n_points,
+  CASE WHEN eligible THEN least(greatest(rng, 0.1 * rng), 3 * rng) END AS a,
+  CASE WHEN eligible THEN 1.0 END AS b,
+  CASE WHEN eligible THEN least(greatest(ts[cut + 1], tmin), tmax) END AS t_i,
+  CASE WHEN eligible THEN least(greatest(greatest(slope, 0.01), 0.001), 5.0) END AS k_g,
+  CASE WHEN eligible THEN least(greatest(0.9 * ymin, 0.0), ymin) END AS y0,
+  CASE WHEN eligible THEN 0.1 * rng END AS a_lo, CASE WHEN eligible THEN 3 * rng END AS a_hi,
+  CASE WHEN eligible THEN tmin END AS t_lo, CASE WHEN eligible THEN tmax END AS t_hi,
+  CASE WHEN eligible THEN ymin END AS y0_hi
+FROM (SELECT DISTINCT exp_id FROM clean) r LEFT JOIN seed USING (exp_id)"""

@@ -121,3 +121,8 @@ def test_long_runs_are_fitted_by_aggregation(spark):
                for k, d in (("short", short), ("long", long_))}
         assert sse["long"] <= sse["short"] * 1.01 + 1e-9
         assert long_[e]["r2"] == pytest.approx(short[e]["r2"], abs=1e-3)
+
+
+def test_seed_matches_sql(spark, odd_dir):
+    from tests.compare import assert_same
+    assert_same(fj.growth_seed(spark, odd_dir), fj.GROWTH_SEED_SQL, odd_dir, "exp_id")

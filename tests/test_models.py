@@ -40,6 +40,7 @@ def test_loading_fails_on_missing_unknown_or_corrupt(spark, tmp_path):
     bundle.write_manifest(spark, str(tmp_path / "odd"), {"model_type": "forest"})
     with pytest.raises(ValueError):
         bundle.load_predictor(spark, str(tmp_path / "odd"))
+    # A deliberately corrupted manifest, made up for the test.
     spark.createDataFrame([("{not json",)], "value string").write.text(
         str(tmp_path / "broken" / "manifest"))
     with pytest.raises(ValueError):
