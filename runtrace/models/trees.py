@@ -12,7 +12,9 @@ shared by all folds and configurations.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -105,22 +107,27 @@ def _fold_frames(labelled: DataFrame, assignment: DataFrame, repeat: int, fold:
 
 
 def cv_predictions(matrix: DataFrame, features: Sequence[str], params: TreeParams,
-                   folds: int = 5, repeats: int = 1, seed: int = 0) -> DataFrame:
+                   folds: int = 5, repeats: int = 1, seed: int = 0,
+                   parallelism: int = 4) -> DataFrame:
     """Out-of-fold tree predictions and mean-baseline predictions: one row per
-    run and repeat with its fold, target, `prediction` and `baseline`."""
+    run and repeat with its fold, target, `prediction` and `baseline`.  Folds
+    are fitted concurrently, `parallelism` Spark jobs at a time."""
     labelled = matrix.filter(F.col(TARGET).isNotNull())
     assignment = ev.repeated_folds(labelled.select(KEY), folds, repeats, seed)
-    out = None
-    for r in range(repeats):
-        for k in range(folds):
-            train, test = _fold_frames(labelled, assignment, r, k)
-            model, fills = fit(train, features, params, seed + r)
-            mean = train.agg(F.avg(TARGET).alias("baseline"))
-            pred = (score(model, fills, test, features).crossJoin(F.broadcast(mean))
-                    .select(F.lit(r).alias("repeat"), F.lit(k).alias("fold"), KEY, TARGET,
-                            "prediction", "baseline"))
-            out = pred if out is None else out.unionByName(pred)
-    return out
+
+    def one(rk):
+        r, k = rk
+        train, test = _fold_frames(labelled, assignment, r, k)
+        model, fills = fit(train, features, params, seed + r)
+        mean = train.agg(F.avg(TARGET).alias("baseline"))
+        return (score(model, fills, test, features).crossJoin(F.broadcast(mean))
+                .select(F.lit(r).alias("repeat"), F.lit(k).alias("fold"), KEY, TARGET,
+                        "prediction", "baseline"))
+
+    jobs = [(r, k) for r in range(repeats) for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(one, jobs))
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def fold_metrics(preds: DataFrame) -> DataFrame:
