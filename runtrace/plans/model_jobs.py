@@ -243,8 +243,8 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- sequence model
-SEQ_PARAMS = sequence_model.SequenceParams(epochs=6, lr=1e-2)
-SWEEP_SEQ_EPOCHS = 4
+SEQ_PARAMS = sequence_model.SequenceParams(epochs=20, lr=1e-2)
+SWEEP_SEQ_EPOCHS = 10
 SWEEP_SEQ_CONFIGS = 1
 SWEEP_SEEDS = 3
 
