@@ -8,6 +8,8 @@ repeats as arguments.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,22 +129,36 @@ def sample_configs(spark: SparkSession, n: int, seed: int) -> list[tuple[int, tr
 
 def sweep_trees(spark: SparkSession, tables_dir: str, n_configs: int = SWEEP_CONFIGS,
                 seed: int = SEED) -> DataFrame:
-    """Cross-validate sampled configurations, logging each trial as it ends;
-    select the highest mean R² (the first on ties), refit it and save it."""
+    """Cross-validate sampled configurations, logging each trial as it ends in
+    the layout of the tuning log (so `best_tree_config` and
+    `tree_sweep_summary` read it); select the highest mean R² (the first on
+    ties), refit it and save it.  `reg_lambda` has no MLlib counterpart and is
+    logged as NULL; the sweep id is the seed."""
     matrix, features = training_matrix(spark, tables_dir)
     store = inc.new_store(spark, "tree-sweep")
+    metrics = [f"{tag}_{m}{suffix}" for tag in ("xgb", "baseline")
+               for m in ("rmse", "mae", "mape", "r2") for suffix in ("", "_std")]
     for run_index, params in sample_configs(spark, n_configs, seed):
         quick = trees.TreeParams(**{**params.__dict__,
                                     "n_estimators": min(params.n_estimators,
                                                         QUICK_PARAMS.n_estimators)})
-        summary = trees.metric_summary(trees.cross_validate(matrix, features, quick, FOLDS,
-                                                            REPEATS, seed))
+        started = time.time()
+        per_fold = materialize(trees.cross_validate(matrix, features, quick, FOLDS, REPEATS,
+                                                    seed))
+        summary = trees.metric_summary(per_fold)
         wide = summary.groupBy().agg(*[
             F.max(F.when(F.col("model") == m, F.col(f"{s}_{p}"))).alias(f"{tag}_{s}{suffix}")
             for m, tag in (("trees", "xgb"), ("mean_baseline", "baseline"))
             for s in ("rmse", "mae", "mape", "r2") for p, suffix in (("mean", ""), ("std", "_std"))])
-        trial = wide.select(F.lit(run_index).alias("run_index"), F.lit(seed).alias("seed"),
-                            *[F.lit(v).alias(k) for k, v in quick.__dict__.items()], "*")
+        trial = wide.select(
+            F.lit(seed).cast("long").alias("sweep_id"), F.lit(run_index).cast("int").alias("run_index"),
+            F.lit(seed).cast("int").alias("seed"),
+            *[F.lit(getattr(quick, k)).cast(t).alias(k) for k, t in (
+                ("n_estimators", "int"), ("max_depth", "int"), ("learning_rate", "double"),
+                ("subsample", "double"), ("colsample_bytree", "double"),
+                ("min_child_weight", "int"))],
+            F.lit(None).cast("double").alias("reg_lambda"), *metrics,
+            F.lit(time.time() - started).alias("runtime_s"))
         inc.write_batch(trial, f"{store}/trials", run_index)
     log = inc.read_batches(spark, f"{store}/trials")
     best = log.filter(F.col("xgb_r2").isNotNull()).orderBy(F.desc("xgb_r2"), "run_index").first()
@@ -150,8 +166,7 @@ def sweep_trees(spark: SparkSession, tables_dir: str, n_configs: int = SWEEP_CON
         params = trees.TreeParams(**{k: best[k] for k in trees.TreeParams().__dict__})
         fit_and_save(spark, matrix, features, f"{store}/model", params, seed,
                      extra={"selected_run_index": best["run_index"]})
-    chosen = -1 if best is None else best["run_index"]
-    return log.withColumn("selected", F.col("run_index") == F.lit(chosen))
+    return log
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,3 +78,14 @@ def test_batch_scoring_with_the_baseline(spark, small_dir, tmp_path):
     n_runs = raw.filter("time_day IS NOT NULL AND NOT isnan(time_day)").select(
         "exp_id").distinct().count()
     assert len(rows) + rejects.count() == n_runs
+
+
+def test_sweep_log_has_the_tuning_log_layout(spark, small_dir):
+    from runtrace.operators import training_logs
+    log = mj.sweep_trees(spark, small_dir, n_configs=2, seed=3)
+    layout = spark.read.parquet(f"{small_dir}/tree_trials.parquet")
+    assert log.columns == layout.columns
+    assert [f.dataType for f in log.schema] == [f.dataType for f in layout.schema]
+    assert log.count() == 2
+    best = training_logs.best_tree_config(log).collect()
+    assert len(best) == 1 and best[0]["xgb_r2"] == max(r["xgb_r2"] for r in log.collect())
