@@ -9,6 +9,7 @@ repeats as arguments.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,7 +139,9 @@ def sweep_trees(spark: SparkSession, tables_dir: str, n_configs: int = SWEEP_CON
     store = inc.new_store(spark, "tree-sweep")
     metrics = [f"{tag}_{m}{suffix}" for tag in ("xgb", "baseline")
                for m in ("rmse", "mae", "mape", "r2") for suffix in ("", "_std")]
-    for run_index, params in sample_configs(spark, n_configs, seed):
+
+    def run_trial(job):
+        run_index, params = job
         quick = trees.TreeParams(**{**params.__dict__,
                                     "n_estimators": min(params.n_estimators,
                                                         QUICK_PARAMS.n_estimators)})
@@ -160,6 +163,10 @@ def sweep_trees(spark: SparkSession, tables_dir: str, n_configs: int = SWEEP_CON
             F.lit(None).cast("double").alias("reg_lambda"), *metrics,
             F.lit(time.time() - started).alias("runtime_s"))
         inc.write_batch(trial, f"{store}/trials", run_index)
+
+    # Configurations are independent: their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(run_trial, sample_configs(spark, n_configs, seed)))
     log = inc.read_batches(spark, f"{store}/trials")
     best = log.filter(F.col("xgb_r2").isNotNull()).orderBy(F.desc("xgb_r2"), "run_index").first()
     if best is not None:
@@ -303,15 +310,20 @@ def sweep_sequence_model(spark: SparkSession, tables_dir: str,
               .limit(n_configs).collect())
     configs = [sequence_model.ANCHOR] + [grid[p["i"]] for p in picked]
     store = inc.new_store(spark, "sequence-sweep")
-    for trial_id, cfg in enumerate(configs):
+    def run_trial(job):
+        trial_id, cfg, s = job
         params = sequence_model.SequenceParams(**{**SEQ_PARAMS.__dict__, **cfg,
                                                   "epochs": SWEEP_SEQ_EPOCHS})
-        for s in range(seed, seed + SWEEP_SEEDS):
-            trained = sequence_model.train(rows, targets, params, s)
-            best = [h for h in trained["history"] if h["epoch"] == trained["best_epoch"]]
-            hist = sequence_model.history_frame(spark, best, trial_id=trial_id, seed=s)
-            trial = hist.select(*[F.lit(v).alias(k) for k, v in cfg.items()], "*")
-            inc.write_batch(trial, f"{store}/trials", trial_id * 1000 + s)
+        trained = sequence_model.train(rows, targets, params, s)
+        best = [h for h in trained["history"] if h["epoch"] == trained["best_epoch"]]
+        hist = sequence_model.history_frame(spark, best, trial_id=trial_id, seed=s)
+        trial = hist.select(*[F.lit(v).alias(k) for k, v in cfg.items()], "*")
+        inc.write_batch(trial, f"{store}/trials", trial_id * 1000 + s)
+
+    # Trials are independent: their Spark jobs run side by side from driver threads.
+    jobs = [(t, cfg, s) for t, cfg in enumerate(configs) for s in range(seed, seed + SWEEP_SEEDS)]
+    with ThreadPoolExecutor(max_workers=SWEEP_SEEDS) as pool:
+        list(pool.map(run_trial, jobs))
     log = inc.read_batches(spark, f"{store}/trials")
     aggs = [F.count(F.lit(1)).alias("n_seeds")]
     for m in ("train_mse", "val_rmse", "val_mae", "val_r2"):
