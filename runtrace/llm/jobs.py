@@ -8,12 +8,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtrace.llm import line_dedup, pseudonyms, sharding
+from runtrace.llm import bpe, language_id, line_dedup, mixing, pseudonyms, sharding, simhash
 
 #: Where pseudonyms must be linked between jobs but not be guessed, set this variable.
 SECRET_VARIABLE = "PSEUDONYM_SECRET"
 
 
+#: Holds the tokenizer files, on every machine.
+TOKENIZER_VARIABLE = "TOKENIZER_DIR"
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ[TOKENIZER_VARIABLE], name)
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -41,3 +49,37 @@ def proportional_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.interleave_shards(docs, shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of its byte-pair ids, a digest of the ids as little-endian
+    32-bit integers, and a digest of the bytes they decode to."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    ids = bpe.encode(_table(spark, tables_dir, "documents"), ranks)
+    return bpe.decode(ids, ranks).select(
+        "doc_id", F.call_function("div", F.octet_length("ids"), F.lit(4)).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest document id that it reaches
+    over fingerprints at most two bits apart."""
+    return simhash.near_copies(_table(spark, tables_dir, "documents"), words=3, distance=2).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def calibrated_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its topic, the probability that brings sources, languages and
+    topics to their target shares, and whether it is drawn."""
+    docs = mixing.with_topics(_table(spark, tables_dir, "documents"))
+    return mixing.mix(docs, ("source", "lang", "topic"), "tokens")
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones;
+    `held_out` marks the quarter that nothing was learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, tables_dir, "documents")
+    languages = language_id.learn(docs.filter(~held_out))
+    return language_id.predict(docs.select("doc_id", "text", held_out.alias("held_out")),
+                               languages).drop("text")
