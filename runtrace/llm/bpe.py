@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from runtrace.session import ship_package
 
@@ -35,13 +37,10 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     share no boundary in their overlap (a word longer than that), the whole text is
     encoded in one piece.
     """
-    ship_package(docs.sparkSession)
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    encoded = _encoder(ranks_path)
     # One scan each; a length is cheap beside the encoding.
-    whole = rows.filter(F.coalesce(F.length("text"), F.lit(0)) <= chunk + overlap).select(
-        "key", encoded("text").alias("ids"))
-    long = _encode_long(rows.filter(F.length("text") > chunk + overlap), encoded, chunk, overlap)
+    whole = _encoded(rows.filter(F.coalesce(F.length("text"), F.lit(0)) <= chunk + overlap), ranks_path)
+    long = _encode_long(rows.filter(F.length("text") > chunk + overlap), ranks_path, chunk, overlap)
     return whole.unionByName(long).withColumnRenamed("key", key)
 
 
@@ -49,17 +48,33 @@ def decode(ids: DataFrame, ranks_path: str, column: str = "ids") -> DataFrame:
     """Add `decoded`, the bytes that the ids stand for: their tokens' bytes in a row.
 
     Ids that are not in the vocabulary fail.  No ids give no bytes, NULL gives NULL.
+    An input column `decoded` is replaced.
     """
-    ship_package(ids.sparkSession)
-
-    @F.pandas_udf("binary")
-    def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def join():
         vocabulary = encoding(ranks_path)
+        return lambda x: None if x is None else vocabulary.decode_bytes(
+            np.frombuffer(x, dtype="<u4").tolist())
+    return _converted(ids, column, "decoded", join)
+
+
+def _converted(rows: DataFrame, source: str, name: str, make: Callable[[], Callable],
+               keep: bool = True) -> DataFrame:
+    """Add the binary column `name`, made from `source` value by value.
+
+    Results leave a few rows at a time, so a task never holds those of a whole batch.
+    """
+    ship_package(rows.sparkSession)
+    kept = [f for f in rows.schema.fields if f.name != name and (keep or f.name != source)]
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = make()
         for batch in batches:
-            yield batch.map(lambda x: None if x is None else
-                            vocabulary.decode_bytes(np.frombuffer(x, dtype="<u4").tolist()))
+            for part in (batch.slice(at, 128) for at in range(0, batch.num_rows, 128)):
+                made = pa.array([of(x.as_py()) for x in part.column(source)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(f.name) for f in kept), made], [*(f.name for f in kept), name])
 
-    return ids.withColumn("decoded", join(F.col(column)))
+    return rows.mapInArrow(convert, StructType([*kept, StructField(name, BinaryType())]))
 
 
 @functools.lru_cache(maxsize=4)
@@ -70,14 +85,13 @@ def encoding(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(ranks_path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _encoder(ranks_path: str):
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _encoded(rows: DataFrame, ranks_path: str) -> DataFrame:
+    """`ids` in place of `text`."""
+    def encode_text():
         vocabulary = encoding(ranks_path)
-        for batch in batches:
-            yield batch.map(lambda x: vocabulary.encode_to_numpy(x, disallowed_special=())
-                            .astype("<u4").tobytes() if x else b"")
-    return encoded
+        return lambda x: vocabulary.encode_to_numpy(x, disallowed_special=()).astype(
+            "<u4").tobytes() if x else b""
+    return _converted(rows, "text", "ids", encode_text, keep=False)
 
 
 def boundaries(text: str, margin: int) -> tuple[list[int], list[int]]:
@@ -98,8 +112,10 @@ def boundaries(text: str, margin: int) -> tuple[list[int], list[int]]:
     return head, tail
 
 
-def _encode_long(rows: DataFrame, encoded, chunk: int, overlap: int) -> DataFrame:
+def _encode_long(rows: DataFrame, ranks_path: str, chunk: int, overlap: int) -> DataFrame:
     """Encode texts longer than a chunk and its overlap in pieces."""
+    ship_package(rows.sparkSession)
+
     @F.pandas_udf("head array<int>, tail array<int>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,15 +150,16 @@ def _encode_long(rows: DataFrame, encoded, chunk: int, overlap: int) -> DataFram
 
     pieces = cut.filter("not apart").select("doc", "k", F.substring(
         "part", F.col("start") + 1,
-        F.coalesce(F.col("next") + chunk, F.length("part")) - F.col("start")).alias("piece"))
+        F.coalesce(F.col("next") + chunk, F.length("part")) - F.col("start")).alias("text"))
     own = F.when(F.col("k") < F.col("last"), F.substring("part", 1, chunk)).otherwise(F.col("part"))
     unbroken = (cut.filter("apart").select("doc", F.struct("k", own.alias("own")).alias("part"))
                 .groupBy("doc").agg(F.array_sort(F.collect_set("part")).alias("parts"),
                                     F.count(F.lit(1)).alias("n"))
                 .select("doc", F.explode(F.sequence(F.lit(1), F.call_function(
-                    "div", F.col("n"), F.size("parts")).cast("int"))), F.array_join("parts.own", "").alias("piece"))
-                .select("doc", F.lit(0).alias("k"), "piece"))
-    ids = (pieces.unionByName(unbroken).select("doc", F.struct("k", encoded("piece").alias("ids")).alias("piece"))
+                    "div", F.col("n"), F.size("parts")).cast("int"))), F.array_join("parts.own", "").alias("text"))
+                .select("doc", F.lit(0).alias("k"), "text"))
+    ids = (_encoded(pieces.unionByName(unbroken), ranks_path)
+           .select("doc", F.struct("k", "ids").alias("piece"))
            .groupBy("doc").agg(F.array_sort(F.collect_set("piece")).alias("pieces"),
                                F.count(F.lit(1)).alias("n")))
     copies = F.call_function("div", F.col("n"), F.size("pieces")).cast("int")

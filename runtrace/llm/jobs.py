@@ -4,11 +4,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtrace.llm import bpe, language_id, line_dedup, mixing, pseudonyms, sharding, simhash
+from runtrace.llm import (bpe, language_id, line_dedup, mixing, partition_index, pseudonyms,
+                          sharding, simhash, token_files, topk_search)
+from runtrace.session import ensure_checkpoint_dir
 
 #: Where pseudonyms must be linked between jobs but not be guessed, set this variable.
 SECRET_VARIABLE = "PSEUDONYM_SECRET"
@@ -83,3 +86,23 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     languages = language_id.learn(docs.filter(~held_out))
     return language_id.predict(docs.select("doc_id", "text", held_out.alias("held_out")),
                                languages).drop("text")
+
+
+def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the largest inner product."""
+    return topk_search.largest_products(_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth embedding the ten nearest others that the index finds."""
+    return partition_index.nearest(_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0)
+
+
+def token_files_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids to compressed files in the shared folder and read
+    them again: per document where its ids start, their number and their checksum."""
+    path = f"{ensure_checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write(_table(spark, tables_dir, "documents"), path,
+                      _tokenizer("word_bpe_49k.json"), end_id=1)
+    return token_files.read(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
