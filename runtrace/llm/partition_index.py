@@ -8,6 +8,7 @@ and sends a query to the few most probable ones, where rows are compared exactly
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -52,8 +53,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, partitions: int =
         rows = rows.withColumn("cell", F.lit(0))
         return best_matches(rows.filter(is_query), rows, exact_distances, k, "double", False)
     drawn = F.pmod(F.xxhash64("id", F.lit("index sample")), F.lit(1 << 30))
-    seen = rows.filter(drawn < min(1.0, sample / n) * (1 << 30)).orderBy("id").collect()
-    router = fit_router(np.array([r["vector"] for r in seen]), partitions)
+    seen = rows.filter(drawn < min(1.0, sample / n) * (1 << 30))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = pd.concat(batches).sort_values("id")
+        if len(own):
+            yield pd.DataFrame({"router": [pickle.dumps(fit_router(np.stack(own["vector"]), partitions))]})
+
+    # The sample is bounded, so one task can fit the index; only the classifier comes back.
+    router = pickle.loads(seen.repartition(1).mapInPandas(fit, "router binary").first()["router"])
 
     def routed(count: int):
         @F.pandas_udf("array<int>")
