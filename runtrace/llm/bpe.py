@@ -14,7 +14,6 @@ import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from runtrace.llm.slices import slices
 from runtrace.session import ship_package
 
 #: How the vocabularies' texts are split before pairs are merged.
@@ -116,15 +116,17 @@ def _encode_long(rows: DataFrame, ranks_path: str, chunk: int, overlap: int) ->
     """Encode texts longer than a chunk and its overlap in pieces."""
     ship_package(rows.sparkSession)
 
-    @F.pandas_udf("head array<int>, tail array<int>")
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("head array<int>, tail array<int>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.DataFrame([boundaries(t, overlap) for t in batch], columns=["head", "tail"])
+            found = [boundaries(t, overlap) for part in slices(batch) for t in part]
+            yield pa.StructArray.from_arrays([
+                pa.array([x[i] for x in found], pa.list_(pa.int32())) for i in (0, 1)], ["head", "tail"])
 
-    @F.pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield batch.map(b"".join)
+            yield pa.array([b"".join(x) for part in slices(batch) for x in part], pa.binary())
 
     # A struct, so that NULL keys meet in joins too.
     doc = F.struct("key", F.xxhash64("text").alias("version")).alias("doc")

@@ -15,10 +15,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runtrace.llm.slices import slices
 from runtrace.session import ship_package
 
 UNDETERMINED = "und"
@@ -77,10 +78,14 @@ def predict(docs: DataFrame, languages: Languages, text: str = "text") -> DataFr
     ship_package(docs.sparkSession)
     added = ("lang_pred", "score", "phrase_length")
 
-    @F.pandas_udf("lang_pred string, score double, phrase_length double")
-    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame(dict(zip(added, _predict(list(texts), languages), strict=True)))
+    @F.arrow_udf("lang_pred string, score double, phrase_length double")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = [_predict(texts, languages) for texts in slices(batch)]
+            columns = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [[], [], []]
+            yield pa.StructArray.from_arrays([
+                pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()),
+                pa.array(columns[2], pa.float64())], list(added))
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
     found = docs.select(F.struct(*kept).alias("row"), read(F.col(f"`{text}`")).alias("found"))
@@ -151,7 +156,7 @@ def _read_group(group, classes, automata, phrases, read, letters):
     letters += np.bincount(lane_owner, weights=(columns >= RARE).sum(axis=0), minlength=n)
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _automata(languages: Languages) -> tuple[np.ndarray, list[np.ndarray]]:
     """The class of every code point, and one transition table per language.
 

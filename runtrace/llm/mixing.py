@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from zlib import crc32
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runtrace.llm.slices import slices
 from runtrace.session import materialize, ship_package
 
 #: Cells are sent to every executor up to this number, and joined by key beyond it.
@@ -107,12 +108,14 @@ def with_topics(docs: DataFrame, text: str = "text", topics: int = 8, letters: i
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("tokens long, topic int")
-    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("tokens long, topic int")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, int] = {}
         for batch in batches:
-            yield pd.DataFrame([_topic(t, topics, letters, known) for t in batch],
-                               columns=["tokens", "topic"]).astype({"topic": "Int32"})
+            found = [_topic(t, topics, letters, known) for part in slices(batch) for t in part]
+            yield pa.StructArray.from_arrays([
+                pa.array([tokens for tokens, _ in found], pa.int64()),
+                pa.array([topic for _, topic in found], pa.int32())], ["tokens", "topic"])
 
     given = [F.col(f"`{c}`") for c in docs.columns if c not in ("tokens", "topic")]
     found = docs.select(F.struct(*given).alias("row"), read(F.col(f"`{text}`")).alias("found"))

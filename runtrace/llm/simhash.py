@@ -18,12 +18,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runtrace.llm.components import smallest_reachable
+from runtrace.llm.slices import slices
 from runtrace.session import materialize, ship_package
 
 BITS = 64
@@ -111,10 +112,10 @@ def _long(value: int) -> Column:
 
 
 def _fingerprint(words: int):
-    @F.pandas_udf("long")
-    def marked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def marked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.Series([fingerprint(t, words) for t in batch], dtype="int64")
+            yield pa.array([fingerprint(t, words) for part in slices(batch) for t in part], pa.int64())
     return marked
 
 
