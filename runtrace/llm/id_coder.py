@@ -210,7 +210,9 @@ class _Decoder(_Coder):
         self.out[step] = ids
 
     def shift(self, lanes, low):
-        self.code[lanes] = self.code[lanes] << WORD | self.words[self.at[lanes]]
+        # Damaged words may lead past the end; the checksum tells afterwards.
+        at = np.minimum(self.at[lanes], len(self.words) - 1)
+        self.code[lanes] = self.code[lanes] << WORD | self.words[at]
         self.at[lanes] += 1
 
     def _value(self, lanes):
