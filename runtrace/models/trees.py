@@ -65,9 +65,10 @@ GRID = {
 }
 
 
-def grid_configs() -> list[TreeParams]:
-    names = list(GRID)
-    return [TreeParams(**dict(zip(names, v))) for v in itertools.product(*GRID.values())]
+def grid_configs(**values: Sequence) -> list[TreeParams]:
+    """All combinations of the grid, with other values for the parameters named."""
+    grid = {**GRID, **values}
+    return [TreeParams(**dict(zip(grid, v))) for v in itertools.product(*grid.values())]
 
 
 def fill_values(train: DataFrame, features: Sequence[str]) -> dict[str, float]:

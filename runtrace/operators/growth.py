@@ -135,8 +135,10 @@ def _fit_group(sub: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ss_res = (((y_raw - fitted) * m) ** 2).sum(1)
     ss_tot = (((y_raw - mean[:, None]) * m) ** 2).sum(1)
     ok = np.isfinite(params).all(1)
+    # Rounding leaves a constant signal a tiny spread about its mean.
+    varies = np.where(m > 0, y_raw, -np.inf).max(1) > np.where(m > 0, y_raw, np.inf).min(1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        r2 = np.where(ok & (ss_tot > 0), 1 - ss_res / ss_tot, np.nan)
+        r2 = np.where(ok & varies, 1 - ss_res / ss_tot, np.nan)
     return params, r2, ok
 
 
@@ -315,11 +317,14 @@ def long_run_fit(rows: DataFrame, channel: str, key: str,
         -F.col("k_g") * (F.col("t") - F.col("t_i"))))
     quality = points.join(F.broadcast(fit_df), key).groupBy(key).agg(
         F.sum((F.col("y_raw") - curve) ** 2).alias("_ssr"),
-        (F.var_pop("y_raw") * F.count(F.lit(1))).alias("_sst"))
-    ok = F.lit(1.0)
+        (F.var_pop("y_raw") * F.count(F.lit(1))).alias("_sst"),
+        (F.max("y_raw") > F.min("y_raw")).alias("_varies"))
+    ok = F.lit(True)
+    for c in PARAMS:
+        ok = ok & ~F.isnan(c) & (F.abs(c) < float("inf"))
     return fit_df.join(quality, key).select(
-        key, *PARAMS, F.when(F.col("_sst") > 0, 1 - F.col("_ssr") / F.col("_sst")).alias("r2"),
-        ok.alias("ok"))
+        key, *PARAMS, F.when(ok & F.col("_varies"), 1 - F.col("_ssr") / F.col("_sst")).alias("r2"),
+        ok.cast("double").alias("ok"))
 
 
 def growth_features(rows: DataFrame, channel: str = "x_vcd",

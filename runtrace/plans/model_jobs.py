@@ -9,16 +9,18 @@ repeats as arguments.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runtrace.functions.numeric import finite_or_null
 from runtrace.functions.ordering import global_order_index
 from runtrace.models import bundle, sequence_model, trees
 from runtrace.operators import requests as rq
 from runtrace.plans import feature_jobs
-from runtrace.plans.request_jobs import observed_targets
+from runtrace.plans.request_jobs import observed_targets, write_prediction_file
 from runtrace.plans.tables import read_table, runs, table_path
 from runtrace.roles import DEFAULT_ROLES, TARGET_NAME
 from runtrace.session import materialize
@@ -31,6 +33,8 @@ QUICK_PARAMS = trees.TreeParams(n_estimators=8, max_depth=3, learning_rate=0.1,
 FOLDS, REPEATS, SEED = 3, 1, 0
 TOP_K = 15
 SWEEP_CONFIGS = 2
+#: Numbers of trees that a sweep draws from; a thorough one passes (200, 300, 500).
+SWEEP_TREES = (4, 6, 8)
 
 
 def training_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
@@ -79,7 +83,8 @@ def fit_tree_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     matrix, features = training_matrix(spark, tables_dir)
     summary = trees.metric_summary(
         trees.cross_validate(matrix, features, QUICK_PARAMS, FOLDS, REPEATS, SEED))
-    summary = materialize(summary)
+    summary = materialize(summary.select(*[
+        finite_or_null(F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in summary.dtypes]))
     cv = {r["model"]: {k: v for k, v in r.asDict().items() if k != "model"}
           for r in summary.collect()}
     path = inc.new_store(spark, "tree-model")
@@ -117,9 +122,10 @@ def top_features(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFr
                     "importance"))
 
 
-def sample_configs(spark: SparkSession, n: int, seed: int) -> list[tuple[int, trees.TreeParams]]:
+def sample_configs(spark: SparkSession, n: int, seed: int,
+                   tree_counts: Sequence[int] = trees.GRID["n_estimators"]) -> list[tuple[int, trees.TreeParams]]:
     """`n` distinct configurations drawn from the grid in a seeded hash order."""
-    grid = trees.grid_configs()
+    grid = trees.grid_configs(n_estimators=tree_counts)
     if n > len(grid):
         raise ValueError(f"cannot draw {n} configurations from a grid of {len(grid)}")
     table = spark.createDataFrame([(i,) for i in range(len(grid))], "i int")
@@ -129,7 +135,7 @@ def sample_configs(spark: SparkSession, n: int, seed: int) -> list[tuple[int, tr
 
 
 def sweep_trees(spark: SparkSession, tables_dir: str, n_configs: int = SWEEP_CONFIGS,
-                seed: int = SEED) -> DataFrame:
+                seed: int = SEED, tree_counts: Sequence[int] = SWEEP_TREES) -> DataFrame:
     """Cross-validate sampled configurations, logging each trial as it ends in
     the layout of the tuning log (so `best_tree_config` and
     `tree_sweep_summary` read it); select the highest mean R² (the first on
@@ -142,11 +148,8 @@ def sweep_trees(spark: SparkSession, tables_dir: str, n_configs: int = SWEEP_CON
 
     def run_trial(job):
         run_index, params = job
-        quick = trees.TreeParams(**{**params.__dict__,
-                                    "n_estimators": min(params.n_estimators,
-                                                        QUICK_PARAMS.n_estimators)})
         started = time.time()
-        per_fold = materialize(trees.cross_validate(matrix, features, quick, FOLDS, REPEATS,
+        per_fold = materialize(trees.cross_validate(matrix, features, params, FOLDS, REPEATS,
                                                     seed))
         summary = trees.metric_summary(per_fold)
         wide = summary.groupBy().agg(*[
@@ -156,7 +159,7 @@ def sweep_trees(spark: SparkSession, tables_dir: str, n_configs: int = SWEEP_CON
         trial = wide.select(
             F.lit(seed).cast("long").alias("sweep_id"), F.lit(run_index).cast("int").alias("run_index"),
             F.lit(seed).cast("int").alias("seed"),
-            *[F.lit(getattr(quick, k)).cast(t).alias(k) for k, t in (
+            *[F.lit(getattr(params, k)).cast(t).alias(k) for k, t in (
                 ("n_estimators", "int"), ("max_depth", "int"), ("learning_rate", "double"),
                 ("subsample", "double"), ("colsample_bytree", "double"),
                 ("min_child_weight", "int"))],
@@ -166,7 +169,7 @@ def sweep_trees(spark: SparkSession, tables_dir: str, n_configs: int = SWEEP_CON
 
     # Configurations are independent: their Spark jobs run side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(run_trial, sample_configs(spark, n_configs, seed)))
+        list(pool.map(run_trial, sample_configs(spark, n_configs, seed, tree_counts)))
     log = inc.read_batches(spark, f"{store}/trials")
     best = log.filter(F.col("xgb_r2").isNotNull()).orderBy(F.desc("xgb_r2"), "run_index").first()
     if best is not None:
@@ -195,39 +198,49 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trees_rows.unionByName(base_rows)
 
 
+def _model_inputs(predictor: bundle.Predictor, cleaned) -> DataFrame:
+    """What the model reads of cleaned runs: their ids, their rows or their features."""
+    if predictor.model_type == "mean_baseline":
+        return cleaned.rows.select(KEY).distinct()
+    return cleaned.rows if predictor.model_type == "sequence" else feature_jobs.feature_table(cleaned)
+
+
 def score_runs(spark: SparkSession, rows_raw: DataFrame, predictor: bundle.Predictor
                ) -> tuple[DataFrame, DataFrame]:
-    """Score every run of a raw run table with a loaded model.  Each run is
-    checked as a scoring request first; returns the predictions file rows
-    (row_id over run ids in binary order, last time, prediction) and the
-    rejected runs with their reason."""
-    r = clean_runs(rows_raw)
-    bodies = rq.runs_to_requests(r.rows, r.roles).withColumn("msg_id", F.lit(0).cast("long"))
-    checked = materialize(rq.validate(rq.parse_requests(bodies),
-                                      rq.expected_variables(rows_raw.columns)))
-    accepted = checked.filter("valid").select(F.col("experiment_id").alias(KEY))
-    rejects = checked.filter(~F.col("valid")).select(F.col("experiment_id").alias(KEY), "reason")
-    ok = clean_runs(rows_raw.join(accepted, KEY, "left_semi"), persist=True)
-    if predictor.model_type == "mean_baseline":
-        feats = ok.rows.select(KEY).distinct()
-    else:
-        feats = feature_jobs.feature_table(ok)
-    pred = predictor.predict(feats)
-    last = ok.rows.groupBy(KEY).agg(F.max(DEFAULT_ROLES.time).alias(DEFAULT_ROLES.time))
-    scored = last.join(pred, KEY).select(KEY, DEFAULT_ROLES.time,
-                                         F.col("prediction").alias("y_titer"))
-    out = global_order_index(scored, [KEY], index_col="row_id").select(
-        "row_id", KEY, DEFAULT_ROLES.time, "y_titer")
+    """Score every run of a raw run table with any loaded model.
+
+    Returns the predictions file rows (row_id over run ids in binary order, last time,
+    prediction) and the runs without one: those without any finite time
+    (`time_missing`) and, for sequence models, those with gaps in their series
+    (`series_incomplete`).  Missing measurements keep no run from the other models.
+    """
+    cleaned = clean_runs(rows_raw, persist=True)
+    pred = predictor.predict(_model_inputs(predictor, cleaned))
+    last = cleaned.rows.groupBy(KEY).agg(F.max(DEFAULT_ROLES.time).alias(DEFAULT_ROLES.time))
+    scored = materialize(last.join(pred, KEY, "left"))
+    out = global_order_index(
+        scored.filter(F.col("prediction").isNotNull())
+        .select(KEY, DEFAULT_ROLES.time, F.col("prediction").alias("y_titer")), [KEY],
+        index_col="row_id").select("row_id", KEY, DEFAULT_ROLES.time, "y_titer")
+    rejects = rows_raw.select(KEY).distinct().join(scored, KEY, "left").filter(
+        F.col("prediction").isNull()).select(KEY, F.when(
+            F.col(DEFAULT_ROLES.time).isNull(), "time_missing").otherwise("series_incomplete").alias("reason"))
     return out, rejects
 
 
-def batch_score_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions file of every run of run_obs, scored with a saved tree model."""
+def batch_score_runs(spark: SparkSession, tables_dir: str,
+                     params: trees.TreeParams = QUICK_PARAMS) -> DataFrame:
+    """Predictions of every run of run_obs, scored with a saved tree model.
+
+    The predictions file and the rejected runs are written beside the model.
+    """
     matrix, features = training_matrix(spark, tables_dir)
     path = inc.new_store(spark, "tree-model")
-    fit_and_save(spark, matrix, features, path)
-    pred, _ = score_runs(spark, read_table(spark, tables_dir, "run_obs"),
-                         bundle.load_predictor(spark, path))
+    fit_and_save(spark, matrix, features, path, params)
+    pred, rejects = score_runs(spark, read_table(spark, tables_dir, "run_obs"),
+                               bundle.load_predictor(spark, path))
+    write_prediction_file(pred, f"{path}/predictions")
+    rejects.write.parquet(f"{path}/rejects")
     return pred
 
 
@@ -236,11 +249,8 @@ def request_scorer(predictor: bundle.Predictor):
     computing each request's features apart (keyed by message id)."""
     def score(accepted: DataFrame, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn(KEY, F.col("msg_id").cast("string")).drop("msg_id")
-        if predictor.model_type == "mean_baseline":
-            feats = keyed.select(KEY).distinct()
-        else:
-            feats = feature_jobs.feature_table(clean_runs(keyed, persist=True))
-        pred = predictor.predict(feats).select(F.col(KEY).cast("long").alias("msg_id"),
+        inputs = _model_inputs(predictor, clean_runs(keyed, persist=True))
+        pred = predictor.predict(inputs).select(F.col(KEY).cast("long").alias("msg_id"),
                                                "prediction")
         return accepted.join(pred, "msg_id").select(
             "msg_id", "prediction", F.lit(TARGET_NAME).alias("target"),

@@ -47,8 +47,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def python_partitions(spark: SparkSession) -> int:
-    """Partitions for a stage that runs Python over Arrow batches: at least one
-    per core of the cluster, so small inputs are not coalesced onto one worker."""
+    """Partitions for a stage that runs this package's Python over Arrow batches: at
+    least one per core of the cluster, so small inputs are not coalesced onto one worker.
+    The workers get the package here."""
+    ship_package(spark)
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 

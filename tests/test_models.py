@@ -75,9 +75,8 @@ def test_batch_scoring_with_the_baseline(spark, small_dir, tmp_path):
     assert [r["row_id"] for r in rows] == list(range(len(rows)))
     assert [r["exp_id"] for r in rows] == sorted(r["exp_id"] for r in rows)
     assert all(r["y_titer"] == 123.0 for r in rows)
-    n_runs = raw.filter("time_day IS NOT NULL AND NOT isnan(time_day)").select(
-        "exp_id").distinct().count()
-    assert len(rows) + rejects.count() == n_runs
+    assert len(rows) + rejects.count() == raw.select("exp_id").distinct().count()
+    assert {r["reason"] for r in rejects.collect()} <= {"time_missing"}
 
 
 def test_sweep_log_has_the_tuning_log_layout(spark, small_dir):
@@ -87,5 +86,7 @@ def test_sweep_log_has_the_tuning_log_layout(spark, small_dir):
     assert log.columns == layout.columns
     assert [f.dataType for f in log.schema] == [f.dataType for f in layout.schema]
     assert log.count() == 2
+    drawn = {j: p.n_estimators for j, p in mj.sample_configs(spark, 2, 3, mj.SWEEP_TREES)}
+    assert {r["run_index"]: r["n_estimators"] for r in log.collect()} == drawn
     best = training_logs.best_tree_config(log).collect()
     assert len(best) == 1 and best[0]["xgb_r2"] == max(r["xgb_r2"] for r in log.collect())
