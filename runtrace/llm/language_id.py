@@ -173,8 +173,9 @@ def _automata(languages: Languages) -> tuple[np.ndarray, list[np.ndarray]]:
         for form in {c, c.upper()}:
             if len(form) == 1:
                 classes[ord(form)] = k
+    width = FIRST + min(len(letters), CLASSES - FIRST)
     return classes, [_table(suffix_automaton(classes[np.frombuffer(
-        t.encode("utf-32-le", "replace"), dtype=np.uint32)].tolist())) for t in languages.texts]
+        t.encode("utf-32-le", "replace"), dtype=np.uint32)].tolist()), width) for t in languages.texts]
 
 
 def suffix_automaton(signs: list[int]) -> list[dict[int, int]]:
@@ -206,15 +207,15 @@ def suffix_automaton(signs: list[int]) -> list[dict[int, int]]:
     return steps
 
 
-def _table(steps: list[dict[int, int]]) -> np.ndarray:
-    """Flat table: at `state * CLASSES + class`, twice the next such offset, plus 1 if a
+def _table(steps: list[dict[int, int]], width: int) -> np.ndarray:
+    """Flat table: at `state * width + class`, twice the next such offset, plus 1 if a
     new phrase starts with this character.  Padding leads to the start for free."""
-    again = np.ones(CLASSES, dtype=np.int32)
+    again = np.ones(width, dtype=np.int32)
     for sign, to in steps[0].items():
-        again[sign] = 2 * to * CLASSES + 1
+        again[sign] = 2 * to * width + 1
     again[RARE], again[PAD] = 1, 0
     table = np.tile(again, (len(steps), 1))
     moves = np.array([(s, c, to) for s, own in enumerate(steps) if s for c, to in own.items()
                       if c != RARE], dtype=np.int64).reshape(-1, 3)
-    table[moves[:, 0], moves[:, 1]] = 2 * moves[:, 2] * CLASSES
+    table[moves[:, 0], moves[:, 1]] = 2 * moves[:, 2] * width
     return table.ravel()
