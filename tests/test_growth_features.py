@@ -126,3 +126,9 @@ def test_long_runs_are_fitted_by_aggregation(spark):
 def test_seed_matches_sql(spark, odd_dir):
     from tests.compare import assert_same
     assert_same(fj.growth_seed(spark, odd_dir), fj.GROWTH_SEED_SQL, odd_dir, "exp_id")
+
+
+@pytest.mark.parametrize("array_rows", [growth.DEFAULT_ARRAY_ROWS, 5])
+def test_a_constant_signal_has_no_fit_quality(spark, array_rows):
+    rows = clean_runs(run_table(spark, {"flat": {"x_vcd": [0.3] * 10}})).rows
+    assert [r["r2"] for r in growth.growth_fit(rows, array_rows=array_rows).collect()] == [None]
