@@ -27,6 +27,12 @@ CASES = [
     ("not json", "malformed"),
     ("[]", "malformed"),
     ('{"timestamps": [0, 1], "values": {"X:VCD": ["a", 2]}}', "malformed"),
+    (_body(ts="[0, 1, 2]"), "malformed"),
+    (_body(ts=[0, "1d", 2]), "malformed"),
+    (json.dumps({"timestamps": [0], "values": '{"X:VCD": [1]}'}), "malformed"),
+    (_body() + " more", "malformed"),
+    (_body() + "," + _body(), "malformed"),
+    (_body(ts=[0, "1", 2]), None),
     (_body(ts=[]), "empty_timestamps"),
     (_body(ts=[0, "NaN", 2]).replace('"NaN"', "NaN"), "timestamps_not_finite"),
     (_body(ts=[0, 2, 1]), "timestamps_not_increasing"),
@@ -130,3 +136,18 @@ def test_baseline_responses(spark, odd_dir):
     assert resp.count() == ok.count()
     assert resp.select("prediction").distinct().count() == 1
     assert resp.filter(F.col("target") != "Y:Titer").count() == 0
+
+
+def test_scoring_writes_responses_rejects_and_the_predictions_file(spark, odd_dir, tmp_path):
+    rj.score_requests_with_baseline(spark, odd_dir, str(tmp_path / "scored"))
+    checked = {r["msg_id"]: r["reason"] for r in rj.validate_requests(spark, odd_dir).collect()}
+    rejects = {r["msg_id"]: r["reason"] for r in
+               spark.read.parquet(str(tmp_path / "scored" / "rejects")).collect()}
+    answered = {r["msg_id"] for r in spark.read.parquet(str(tmp_path / "scored" / "responses")).collect()}
+    assert rejects == {k: v for k, v in checked.items() if v is not None}
+    assert answered == checked.keys() - rejects.keys()
+    rj.baseline_prediction_file(spark, odd_dir, str(tmp_path / "file"))
+    parts = [p.read_text().splitlines() for p in sorted((tmp_path / "file").glob("part-*.csv"))]
+    assert {p[0] for p in parts} == {"row_id,exp_id,time_day,y_titer"}
+    lines = [line for p in parts for line in p[1:]]
+    assert [int(line.split(",")[0]) for line in lines] == list(range(len(lines)))
