@@ -17,9 +17,8 @@ broadcast.  Three statistics need more than one pass:
 * entropy: counts of (run, channel, value), then a sum per run and channel;
 * autocorrelation: in-array for runs up to 256 samples, evaluating lags in
   order and stopping at the first one found; up to `array_rows` samples by an
-  FFT in `mapInPandas`; longer runs test lags in doubling batches with a
-  self-join on position, which is keyed by (run, position) and so spreads one
-  run over all tasks.
+  FFT in `mapInPandas`; longer runs are cut into blocks, which are spread over
+  all tasks and correlated pair by pair.
 """
 
 from __future__ import annotations
@@ -318,7 +317,7 @@ def _fft_lag_batches(batches):
 
 def autocorrelation_long(rows: DataFrame, channels: Sequence[str], chunk_rows: int,
                          roles: RunRoles = DEFAULT_ROLES,
-                         array_rows: int = DEFAULT_ARRAY_ROWS) -> DataFrame:
+                         array_rows: int = DEFAULT_ARRAY_ROWS, block: int = 8192) -> DataFrame:
     """Per run and channel: `first_lag` (double), the smallest lag k in
     1..floor(n/3) where sum_i d_i d_(i+k) / (n-k) / variance < 1/e with
     d = x - mean; 1 for a constant signal; NULL if none or a value is NULL."""
@@ -350,53 +349,87 @@ def autocorrelation_long(rows: DataFrame, channels: Sequence[str], chunk_rows: i
     big_stats = stats.filter(F.col("n") > array_rows).drop("_pts")
     if rows.filter(F.col(GROUP_N) > array_rows).isEmpty():
         return small
-    big = _long_run_lags(long.filter(F.col(GROUP_N) > array_rows), big_stats, key)
+    big = _long_run_lags(long.filter(F.col(GROUP_N) > array_rows), big_stats, key, block)
     return small.unionByName(big)
 
 
-def _long_run_lags(long: DataFrame, stats: DataFrame, key: str, batch: int = 16) -> DataFrame:
-    """First lags of long runs: lags are tested in doubling batches; each batch
-    joins every sample to the samples `k` positions later for the batch's lags,
-    on (run, channel, position), and sums the products per lag."""
+def _long_run_lags(long: DataFrame, stats: DataFrame, key: str, block: int = 8192) -> DataFrame:
+    """First lags of long runs, cut into blocks of `block` samples.
+
+    Each round tries the next `block` lags: every block meets the one or two blocks that
+    lie that far ahead, an FFT sums the products for all these lags at once, and the sums
+    of a run's blocks are added.  Runs leave at the first lag found, so a run costs its
+    length times the rounds, not times the lags.
+    """
     stats = materialize(stats)
     done = stats.filter((F.col("_nn") < F.col("n")) | (F.col("_max") == F.col("_min"))
                         | (F.floor(F.col("n") / 3) < 1))
     result = done.select(key, "channel", F.col("n").cast("long").alias("n"),
-                         F.when(F.col("_nn") == F.col("n"), F.lit(1.0)).alias("first_lag"))
+                         F.when((F.col("_nn") == F.col("n")) & (F.col("_max") == F.col("_min")),
+                                F.lit(1.0)).alias("first_lag"))
     todo = stats.join(done.select(key, "channel"), [key, "channel"], "left_anti")
-    centred = (long.join(todo.select(key, "channel", "_m"), [key, "channel"])
-               .select(key, "channel", POS, (F.col("x") - F.col("_m")).alias("d")))
-    centred = materialize(centred)
-    k0 = 1
+    point = F.struct(POS, (F.col("x") - F.col("_m")).alias("d"))
+    blocks = materialize(
+        long.join(todo.select(key, "channel", "_m"), [key, "channel"])
+        .groupBy(key, "channel", F.floor(F.col(POS) / block).alias("at"))
+        .agg(F.array_sort(F.collect_list(point)).alias("_p"))
+        .select(key, "channel", "at", F.transform("_p", lambda p: p["d"]).alias("d")))
+    parts = python_partitions(long.sparkSession)
+    ahead = 0
     while not todo.isEmpty():
-        lags = F.explode(F.sequence(F.lit(k0), F.lit(k0 + batch - 1))).alias("k")
-        shifted = (centred.select(key, "channel", lags, POS, F.col("d").alias("d0"))
-                   .select(key, "channel", "k", (F.col(POS) + F.col("k")).alias("_to"), "d0"))
-        later = centred.select(key, "channel", F.col(POS).alias("_to"), F.col("d").alias("d1"))
-        sums = (shifted.join(later, [key, "channel", "_to"])
-                .groupBy(key, "channel", "k").agg(F.sum(F.col("d0") * F.col("d1")).alias("_s")))
+        own = blocks.join(todo.select(key, "channel"), [key, "channel"], "left_semi")
+        near = own.select(key, "channel", (F.col("at") - ahead).alias("at"), F.col("d").alias("near"))
+        far = own.select(key, "channel", (F.col("at") - ahead - 1).alias("at"), F.col("d").alias("far"))
+        met = (own.join(near, [key, "channel", "at"]).join(far, [key, "channel", "at"], "left")
+               .select(F.col(key).alias("_key"), "channel", "d", "near", "far"))
+        sums = (met.repartition(parts).mapInPandas(_block_products(block), _PRODUCT_SCHEMA)
+                .groupBy(F.col("_key").alias(key), "channel", (F.col("shift") + ahead * block).alias("k"))
+                .agg(F.sum("s").alias("_s")))
         r = (sums.join(todo.select(key, "channel", "n", "_var"), [key, "channel"])
-             .filter(F.col("k") <= F.floor(F.col("n") / 3))
-             .withColumn("_r", F.col("_s") / (F.col("n") - F.col("k")) / F.col("_var")))
-        found = r.filter(F.col("_r") < INV_E).groupBy(key, "channel").agg(
-            F.min("k").alias("_k"))
-        found = materialize(found)
-        result = result.unionByName(
-            found.join(todo.select(key, "channel", "n"), [key, "channel"])
-            .select(key, "channel", F.col("n").cast("long").alias("n"),
-                    F.col("_k").cast("double").alias("first_lag")))
-        todo = todo.join(found.select(key, "channel"), [key, "channel"], "left_anti")
-        exhausted = todo.filter(F.floor(F.col("n") / 3) < k0 + batch)
-        result = result.unionByName(exhausted.select(
+             .filter((F.col("k") >= 1) & (F.col("k") <= F.floor(F.col("n") / 3)))
+             .filter(F.col("_s") / (F.col("n") - F.col("k")) / F.col("_var") < INV_E))
+        found = materialize(r.groupBy(key, "channel").agg(F.min("k").alias("_k")))
+        tried = todo.join(found, [key, "channel"], "left")
+        over = F.col("_k").isNotNull() | (F.floor(F.col("n") / 3) < (ahead + 1) * block)
+        result = result.unionByName(tried.filter(over).select(
             key, "channel", F.col("n").cast("long").alias("n"),
-            F.lit(None).cast("double").alias("first_lag")))
-        todo = materialize(todo.join(exhausted.select(key, "channel"), [key, "channel"],
-                                     "left_anti"))
-        k0 += batch
-        batch *= 2
+            F.col("_k").cast("double").alias("first_lag")))
+        todo = materialize(tried.filter(~over).drop("_k"))
+        ahead += 1
     return result
 
 
+_PRODUCT_SCHEMA = "_key string, channel string, shift long, s double"
+
+
+def _block_products(block: int, held: int = 64):
+    """Sums over i of d[i] * later[i + shift], where `later` is the near block and the far
+    one behind it, for every shift below `block`; added up per run before they leave."""
+    def flush(totals):
+        for (key, channel), s in totals.items():
+            yield pd.DataFrame({"_key": key, "channel": channel, "shift": np.arange(block), "s": s})
+
+    def run(batches):
+        totals: dict[tuple[str, str], np.ndarray] = {}
+        for pdf in batches:
+            for key, channel, d, near, far in pdf.itertuples(index=False, name=None):
+                later = np.zeros(2 * block)
+                later[:len(near)] = near
+                if far is not None:
+                    later[block:block + len(far)] = far
+                s = np.fft.irfft(np.conj(np.fft.rfft(d, 2 * block)) * np.fft.rfft(later),
+                                 2 * block)[:block]
+                if (key, channel) in totals:
+                    totals[key, channel] += s
+                else:
+                    if len(totals) == held:
+                        yield from flush(totals)
+                        totals = {}
+                    totals[key, channel] = s
+        yield from flush(totals)
+    return run
+
+
 def signal_table(rows: DataFrame, channels: Sequence[str], stats: Sequence[str],
                  chunk_rows: int, long_runs: bool, roles: RunRoles = DEFAULT_ROLES
                  ) -> DataFrame:

@@ -42,9 +42,11 @@ def test_long_runs_in_chunks(spark, odd_dir, stats, sql):
                 tol=1e-7)
 
 
-def test_long_run_autocorrelation_by_lag_batches(spark, odd_dir):
+@pytest.mark.parametrize("block", [16, 8192])
+def test_long_run_autocorrelation_by_blocks(spark, odd_dir, block):
     r = _long_clean(spark, odd_dir, chunk_rows=1 << 20)
-    got = sig.autocorrelation_long(r.rows, ["x_vcd", "x_glc"], r.chunk_rows, array_rows=50)
+    got = sig.autocorrelation_long(r.rows, ["x_vcd", "x_glc"], r.chunk_rows, array_rows=50,
+                                   block=block)
     want_sql = sj.SIGNAL_AUTOCORRELATION_SQL + " WHERE channel IN ('x_vcd', 'x_glc')"
     assert_same(got, want_sql, odd_dir, ["exp_id", "channel"])
 
