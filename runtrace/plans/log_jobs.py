@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runtrace.operators import training_logs as logs
 from runtrace.plans.tables import read_table
+from runtrace.streaming.incremental import new_store
 
 
 def best_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,14 +34,17 @@ def tree_sweep_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.tree_sweep_summary(read_table(spark, tables_dir, "tree_trials"))
 
 
-def trial_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tuning log as JSON objects, NaN written as null."""
-    return logs.trial_report_json(read_table(spark, tables_dir, "tree_trials"))
+def trial_report_json(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The tuning log as JSON objects, NaN written as null.  Written as JSON lines to
+    `out`, by default a new folder in the session's shared one."""
+    report = logs.trial_report_json(read_table(spark, tables_dir, "tree_trials"))
+    write_json_lines(report, out or new_store(spark, "trial-report"))
+    return report
 
 
-def write_json_lines(report: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(report: DataFrame, path: str) -> None:
     """Write the `json` column as a JSON-lines text dataset."""
-    report.select("json").write.mode(mode).text(path)
+    report.select("json").write.text(path)
 
 
 # Plain SQL restating the jobs above, used by the tests.

@@ -9,11 +9,20 @@ from runtrace.plans import sql_text
 from runtrace.plans.tables import read_table, runs, titers
 from runtrace.roles import DEFAULT_ROLES
 from runtrace.sources import titers as titer_ops
+from runtrace.streaming.incremental import new_store
 
 
-def load_titers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One usable titer per run id (exactly one row, finite, above zero)."""
-    return titer_ops.valid_targets(titers(spark, tables_dir))
+def load_titers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One usable titer per run id (exactly one row, finite, above zero).
+
+    Ids with several rows are reported in `{out}/duplicates`, unusable titers in
+    `{out}/invalid`; `out` is by default a new folder in the session's shared one.
+    """
+    out = out or new_store(spark, "titers")
+    loaded = titer_ops.load_titers(titers(spark, tables_dir))
+    loaded.duplicates.write.parquet(f"{out}/duplicates")
+    loaded.invalid.write.parquet(f"{out}/invalid")
+    return loaded.valid
 
 
 def duplicate_targets(spark: SparkSession, tables_dir: str) -> DataFrame:

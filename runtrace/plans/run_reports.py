@@ -1,4 +1,8 @@
-"""Per-run reports built from the cleaned run table."""
+"""Per-run reports built from the cleaned run table.
+
+Jobs that publish files take the folder as `out`; without it they make a new one in the
+session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +13,19 @@ from runtrace.plans import sql_text
 from runtrace.plans.tables import runs, titers
 from runtrace.roles import DEFAULT_ROLES
 from runtrace.sources.titers import valid_targets
+from runtrace.streaming.incremental import new_store
 
 
-def clean_run_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_run_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The cleaned run table: copies once, rows with a finite time, NaN and
     infinities as NULL, statics filled within each run, and `pos`, the 0-based
-    position of the sample in its run."""
-    return runs(spark, tables_dir, fill_statics=True).table()
-
-
-def clean_run_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct input rows set aside by the cleaning, with a reason."""
-    return runs(spark, tables_dir).quarantine
+    position of the sample in its run.  Written to `{out}/rows`; distinct input rows
+    that the cleaning set aside go to `{out}/quarantine` with a reason."""
+    out = out or new_store(spark, "clean-runs")
+    r = runs(spark, tables_dir, fill_statics=True)
+    write_clean_run_table(r.table(), f"{out}/rows")
+    write_run_report(r.quarantine, f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/rows")
 
 
 def static_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,26 +59,28 @@ def cell_density_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.cell_density_features(r.rows, r.edge_chunk_rows)
 
 
-def run_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_balance_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per run: duration, sample count, substrate balances, cell density and
-    the run's titer when it has exactly one valid titer row."""
+    the run's titer when it has exactly one valid titer row.  Written to `out`."""
+    out = out or new_store(spark, "run-balance-report")
     r = runs(spark, tables_dir)
     report = balances.balance_table(r.rows, r.edge_chunk_rows)
     targets = valid_targets(titers(spark, tables_dir))
-    return report.join(targets, DEFAULT_ROLES.key, "left")
+    write_run_report(report.join(targets, DEFAULT_ROLES.key, "left"), out)
+    return spark.read.parquet(out)
 
 
-def write_run_report(report: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_run_report(report: DataFrame, path: str) -> None:
     """Publish a per-run report table as parquet."""
-    report.write.mode(mode).parquet(path)
+    report.write.parquet(path)
 
 
-def write_clean_run_table(table: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clean_run_table(table: DataFrame, path: str) -> None:
     """Write the cleaned table range-partitioned and sorted by run and position,
     so readers get runs in order without a global sort on one task."""
     (table.repartitionByRange(DEFAULT_ROLES.key, "pos")
      .sortWithinPartitions(DEFAULT_ROLES.key, "pos")
-     .write.mode(mode).parquet(path))
+     .write.parquet(path))
 
 
 

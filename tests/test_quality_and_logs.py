@@ -46,3 +46,13 @@ def test_trial_json_round_trip(spark, odd_dir):
                 assert obj[c] is None
             else:
                 assert obj[c] == v
+
+
+def test_titer_reports_and_json_lines_are_written(spark, odd_dir, tmp_path):
+    qj.load_titers(spark, odd_dir, str(tmp_path / "titers"))
+    for name, job in (("duplicates", qj.duplicate_targets), ("invalid", qj.invalid_targets)):
+        written = spark.read.parquet(str(tmp_path / "titers" / name))
+        assert written.count() == job(spark, odd_dir).count() > 0
+    report = lj.trial_report_json(spark, odd_dir, str(tmp_path / "trials"))
+    lines = [r["value"] for r in spark.read.text(str(tmp_path / "trials")).collect()]
+    assert sorted(lines) == sorted(r["json"] for r in report.collect())

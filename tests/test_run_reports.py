@@ -29,3 +29,29 @@ def test_csv_run_table_reads_like_parquet(spark, small_dir, tmp_path):
     a = clean_runs(from_csv).table()
     b = clean_runs(raw).table()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_clean_run_table_is_written_in_order_with_its_quarantine(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "runs")
+    assert rr.clean_run_table(spark, odd_dir, out).count() == spark.read.parquet(f"{out}/rows").count()
+    raw = spark.read.parquet(f"{odd_dir}/run_obs.parquet").distinct()
+    aside = spark.read.parquet(f"{out}/quarantine")
+    assert {r["reason"] for r in aside.collect()} == {"time_missing"}
+    assert aside.count() + spark.read.parquet(f"{out}/rows").count() == raw.count()
+    for file in spark.read.parquet(f"{out}/rows").inputFiles():
+        keys = [(r["exp_id"].encode(), r["pos"]) for r in spark.read.parquet(file).coalesce(1).collect()
+                if r["exp_id"] is not None]
+        assert keys == sorted(keys)
+
+
+def test_run_table_without_a_needed_column_fails_before_writing(spark, odd_dir, tmp_path):
+    raw = spark.read.parquet(f"{odd_dir}/run_obs.parquet")
+    raw.drop("time_day").write.parquet(str(tmp_path / "run_obs.parquet"))
+    with pytest.raises(ValueError):
+        rr.clean_run_table(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_balance_report_is_written(spark, small_dir, tmp_path):
+    got = rr.run_balance_report(spark, small_dir, str(tmp_path / "report"))
+    assert got.count() == spark.read.parquet(str(tmp_path / "report")).count() > 0
