@@ -158,7 +158,7 @@ def metric_summary(per_fold: DataFrame) -> DataFrame:
 def save(spark: SparkSession, path: str, model, fills: dict[str, float],
          features: Sequence[str], params: TreeParams, extra: dict | None = None) -> None:
     """Save the pipeline under `path/model` and its manifest."""
-    model.write().overwrite().save(f"{path}/{MODEL}")
+    model.save(f"{path}/{MODEL}")
     manifest = {"model_type": "trees", "target": TARGET_NAME, "features": list(features),
                 "fills": fills, "params": params.__dict__,
                 "created_at": dt.datetime.now(dt.timezone.utc).isoformat()}
