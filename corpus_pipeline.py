@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 from runtrace.llm import bpe, language_id, line_dedup, mixing, simhash
 from runtrace.session import materialize
 
+#: The columns that stages read or change; documents may have others, which stay as they are.
+READ = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set `lang` to the language found in the text, learned from the labelled documents.
 
     Documents without text or letters go.
     """
-    found = language_id.predict(docs, language_id.learn(docs))
+    found = language_id.predict(_with_one_extra(docs), language_id.learn(docs))
     return _columns_of(docs, found.filter(F.col("lang_pred") != language_id.UNDETERMINED),
                        lang=F.col("lang_pred"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents with nothing left go."""
-    left = line_dedup.drop_repeated_lines(docs)
+    left = line_dedup.drop_repeated_lines(_with_one_extra(docs))
     left = left.filter((F.col("lines_removed") == 0) | (F.trim("text") != ""))
     return _columns_of(docs, left, n_chars=F.when(F.col("lines_removed") > 0, F.length("text"))
                        .otherwise(F.col("n_chars")))
@@ -41,15 +44,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     """
     groups = simhash.near_copies(docs, words=3, distance=2)
     first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    once = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    kept = docs.join(first, "doc_id").withColumn("copy", F.row_number().over(once)).filter("copy = 1")
-    return _columns_of(docs, kept).unionByName(docs.filter(F.col("doc_id").isNull()))
+    once = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), F.xxhash64("*"))
+    kept = _with_one_extra(docs).join(first, "doc_id").withColumn("nth", F.row_number().over(once))
+    return _columns_of(docs, kept.filter("nth = 1")).unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents holding four fifths of the tokens, with smaller sources, languages
     and topics better represented than they are."""
-    drawn = mixing.mix(mixing.with_topics(docs), ("source", "lang", "topic"), "tokens", kept=0.8)
+    drawn = mixing.mix(mixing.with_topics(_with_one_extra(docs)), ("source", "lang", "topic"), "tokens", kept=0.8)
     return _columns_of(docs, drawn.filter("sampled"))
 
 
@@ -79,7 +82,16 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, tables_dir)
 
 
+def _with_one_extra(docs: DataFrame) -> DataFrame:
+    """Documents with all columns that no stage reads in one, `extra`, so that their names
+    cannot clash with those that operators add."""
+    further = [F.col(f"`{c}`") for c in docs.columns if c not in READ]
+    return docs.select(*[c for c in docs.columns if c in READ],
+                       *([F.struct(*further).alias("extra")] if further else []))
+
+
 def _columns_of(docs: DataFrame, result: DataFrame, **new) -> DataFrame:
     """The columns of `docs` from the result, some of them with new values."""
-    return result.select(*[new[c].cast(docs.schema[c].dataType).alias(c) if c in new
-                           else F.col(f"`{c}`") for c in docs.columns])
+    return result.select(*[
+        new[c].cast(docs.schema[c].dataType).alias(c) if c in new
+        else F.col(c) if c in READ else F.col("extra")[c].alias(c) for c in docs.columns])

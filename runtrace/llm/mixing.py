@@ -24,9 +24,9 @@ BROADCAST_CELLS = 100_000
 
 def smoothed_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     """Shares of a margin's values in proportion to a power of their tokens: below 1,
-    large values give way to small ones."""
+    large values give way to small ones.  Without any tokens, no value has a share."""
     sums = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
-    return sums.select(margin, (F.col("part") / F.sum("part").over(Window.partitionBy())).alias("share"))
+    return sums.select(margin, F.try_divide("part", F.sum("part").over(Window.partitionBy())).alias("share"))
 
 
 def rake(cells: DataFrame, margins: Sequence[str], targets: Mapping[str, DataFrame],
@@ -56,7 +56,7 @@ def rake(cells: DataFrame, margins: Sequence[str], targets: Mapping[str, DataFra
         state = materialize(state)
         far = F.lit(0.0)
         for m in margins:
-            reached = F.sum("weight").over(Window.partitionBy(m)) / F.col("goal")
+            reached = F.try_divide(F.sum("weight").over(Window.partitionBy(m)), F.col("goal"))
             far = F.greatest(far, F.abs(reached - F.coalesce(F.col(f"share_{m}"), F.lit(0.0))))
         if (state.select(far.alias("far")).agg(F.max("far")).first()[0] or 0.0) <= tolerance:
             break
@@ -70,8 +70,8 @@ def mix(docs: DataFrame, margins: Sequence[str], tokens: str, key: str = "doc_id
 
     Margins' targets are their `smoothed_targets`.  The draw is a hash of the key, so it
     repeats; rows that share a key share their fate.  NULL margins are values of their
-    own, and rows with NULL or negative tokens weigh nothing and follow their cell.  An
-    empty table gives an empty result.  Input columns of these names are replaced.
+    own, and rows with NULL or negative tokens weigh nothing and follow their cell, which
+    has probability 0 if it holds no tokens at all.  An empty table gives an empty result.  Input columns of these names are replaced.
     """
     given = [c for c in docs.columns if c not in ("probability", "sampled")]
     names = [f"m{i}" for i in range(len(margins))]
