@@ -9,7 +9,6 @@ without words, n-gram sizes or weights to choose.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -36,6 +35,12 @@ class Languages(NamedTuple):
     texts: tuple[str, ...]
 
 
+class Automata(NamedTuple):
+    """The class of every code point, and one transition table per language."""
+    classes: np.ndarray
+    tables: list[np.ndarray]
+
+
 def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
           documents: int = 200, characters: int = 250) -> Languages:
     """Take labelled text of every language: from up to `documents` documents, chosen
@@ -77,11 +82,14 @@ def predict(docs: DataFrame, languages: Languages, text: str = "text") -> DataFr
     """
     ship_package(docs.sparkSession)
     added = ("lang_pred", "score", "phrase_length")
+    # Their size is bound by the labelled text.  Workers let go of a broadcast value once
+    # they turn to another stage.
+    automata = docs.sparkSession.sparkContext.broadcast(build_automata(languages))
 
     @F.arrow_udf("lang_pred string, score double, phrase_length double")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [_predict(texts, languages) for texts in slices(batch)]
+            parts = [_predict(texts, languages, automata.value) for texts in slices(batch)]
             columns = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [[], [], []]
             yield pa.StructArray.from_arrays([
                 pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()),
@@ -92,8 +100,8 @@ def predict(docs: DataFrame, languages: Languages, text: str = "text") -> DataFr
     return found.select("row.*", "found.*")
 
 
-def _predict(texts: list[str | None], languages: Languages):
-    phrases, read, letters = count_phrases(texts, languages)
+def _predict(texts: list[str | None], languages: Languages, automata: Automata):
+    phrases, read, letters = count_phrases(texts, automata)
     known = (letters > 0) & (len(languages.labels) > 0)
     label = np.full(len(texts), UNDETERMINED, dtype=object)
     score, length = np.zeros(len(texts)), np.zeros(len(texts))
@@ -107,14 +115,14 @@ def _predict(texts: list[str | None], languages: Languages):
     return label, score, length
 
 
-def count_phrases(texts: list[str | None], languages: Languages, at_once: int = 1 << 22):
+def count_phrases(texts: list[str | None], automata: Automata, at_once: int = 1 << 20):
     """Phrases per text and language, characters per text, and letters per text.
 
     Texts are read in pieces of `PIECE` characters, all pieces side by side, and in
     groups of `at_once` characters, so a long text needs no more memory than others.
     """
-    classes, automata = _automata(languages)
-    phrases = np.zeros((len(texts), len(automata)))
+    classes, tables = automata
+    phrases = np.zeros((len(texts), len(tables)))
     read, letters = np.zeros(len(texts)), np.zeros(len(texts))
     group, size = [], 0
     slices = ((i, t[k:k + at_once]) for i, t in enumerate(texts) if t
@@ -123,14 +131,14 @@ def count_phrases(texts: list[str | None], languages: Languages, at_once: int =
         group.append((i, part))
         size += len(part)
         if size >= at_once:
-            _read_group(group, classes, automata, phrases, read, letters)
+            _read_group(group, classes, tables, phrases, read, letters)
             group, size = [], 0
     if group:
-        _read_group(group, classes, automata, phrases, read, letters)
+        _read_group(group, classes, tables, phrases, read, letters)
     return phrases, read, letters
 
 
-def _read_group(group, classes, automata, phrases, read, letters):
+def _read_group(group, classes, tables, phrases, read, letters):
     owner = np.array([i for i, _ in group])
     lengths = np.array([len(t) for _, t in group])
     lanes = -(-lengths // PIECE)
@@ -143,7 +151,7 @@ def _read_group(group, classes, automata, phrases, read, letters):
     columns = np.ascontiguousarray(laid.reshape(-1, PIECE).T).astype(np.int32)
     lane_owner = np.repeat(owner, lanes)
     n = len(read)
-    for k, table in enumerate(automata):
+    for k, table in enumerate(tables):
         state = np.zeros(columns.shape[1], dtype=np.int32)
         count = np.zeros_like(state)
         for column in columns:
@@ -156,9 +164,8 @@ def _read_group(group, classes, automata, phrases, read, letters):
     letters += np.bincount(lane_owner, weights=(columns >= RARE).sum(axis=0), minlength=n)
 
 
-@functools.lru_cache(maxsize=1)
-def _automata(languages: Languages) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The class of every code point, and one transition table per language.
+def build_automata(languages: Languages) -> Automata:
+    """Turn every language's labelled text into a table that reads texts.
 
     Letters count without regard to case; the most frequent ones have a class each,
     all others one together, and so have all signs that are no letters.
@@ -174,8 +181,8 @@ def _automata(languages: Languages) -> tuple[np.ndarray, list[np.ndarray]]:
             if len(form) == 1:
                 classes[ord(form)] = k
     width = FIRST + min(len(letters), CLASSES - FIRST)
-    return classes, [_table(suffix_automaton(classes[np.frombuffer(
-        t.encode("utf-32-le", "replace"), dtype=np.uint32)].tolist()), width) for t in languages.texts]
+    return Automata(classes, [_table(suffix_automaton(classes[np.frombuffer(
+        t.encode("utf-32-le", "replace"), dtype=np.uint32)].tolist()), width) for t in languages.texts])
 
 
 def suffix_automaton(signs: list[int]) -> list[dict[int, int]]:
