@@ -3,6 +3,7 @@
 Every run of three consecutive lines is hashed.  The earliest occurrence of a
 window (by document id, then position) stays; lines covered by a later occurrence
 go.  Overlapping windows merge, so a long shared passage disappears as a whole.
+A text of fewer lines is one window of its own.
 """
 
 from __future__ import annotations
@@ -19,17 +20,17 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Lines are split at newlines and compared exactly.  Windows of blank lines
     only do not count.  Inside one document a repeat that overlaps the kept
-    occurrence loses only the lines beyond it.  Texts of fewer lines than the
-    window, NULL and empty texts come back as they are.  Rows that repeat a
-    document (same id and text) are one document: all come back, cut alike.
-    Documents that are all repeats come back with an empty text.  An input column
-    `lines_removed` is replaced.
+    occurrence loses only the lines beyond it.  A text of fewer lines than the
+    window goes if an earlier document has the same text.  NULL and empty texts
+    come back as they are.  Rows that repeat a document (same id and text) are one
+    document: all come back, cut alike.  Documents that are all repeats come back
+    with an empty text.  An input column `lines_removed` is replaced.
     """
     kept = [c for c in docs.columns if c != "lines_removed"]
     id_ = F.col(f"`{key}`").alias("id")
     version = F.xxhash64(F.col(f"`{text}`")).alias("version")
     lines = docs.select(id_, version, F.split(F.col(f"`{text}`"), "\n", -1).alias("lines"))
-    windows = _windows(lines.filter(F.size("lines") >= window), window)
+    windows = _windows(lines.filter(F.col("lines").isNotNull()), window)
 
     place = F.struct("id", "version", "at")
     firsts = (windows.groupBy("h1", "h2")
@@ -55,11 +56,13 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         F.col("d.id").eqNullSafe(F.col("c.id")) & (F.col("d.version") == F.col("c.version")),
         "left").select("row", "covered")
     whole = F.col("row")[text]
+    # The window of a short text reaches beyond its last line.
+    removed = F.least(F.size("covered"), F.size(F.split(whole, "\n", -1)))
     return joined.select(
         *[(F.when(F.col("covered").isNull(), whole)
            .otherwise(_without(whole, F.col("covered"))).alias(c) if c == text
            else F.col("row")[c].alias(c)) for c in kept],
-        F.coalesce(F.size("covered"), F.lit(0)).alias("lines_removed"))
+        F.when(F.col("covered").isNull(), 0).otherwise(removed).alias("lines_removed"))
 
 
 def _windows(lines: DataFrame, window: int) -> DataFrame:
@@ -67,8 +70,8 @@ def _windows(lines: DataFrame, window: int) -> DataFrame:
     def hashed(at):
         own = [F.get("lines", at + i) for i in range(window)]
         return F.struct(F.xxhash64(*own).alias("h1"), F.xxhash64(F.lit("window"), *own).alias("h2"),
-                        (F.trim(F.concat(*own)) != "").alias("filled"))
-    starts = F.sequence(F.lit(0), F.size("lines") - window)
+                        (F.trim(F.concat_ws("", *own)) != "").alias("filled"))
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("lines") - window))
     return (lines.select("id", "version", F.posexplode(F.transform(starts, hashed)).alias("at", "w"))
             .filter("w.filled").select("id", "version", "at", "w.h1", "w.h2"))
 

@@ -43,6 +43,13 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_texts_are_compared_as_a_whole(spark):
+    texts = ["one line", "one line", "two\nlines", "two\nlines", "one line\n", "two\nlines\nmore", " ", " ", "lines"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {i: (t, 0) for i, t in enumerate(texts)} | {1: ("", 1), 3: ("", 2)}
+
+
 def test_pseudonyms_keep_form_checks_and_links(spark):
     # Numbers and addresses made up for the test, some of them deliberately invalid.
     rows = [(1, "card 4111 1111 1111 1111, 4111111111111111 2 x"), (2, "000-12-1234 and 4111111111111112"),
