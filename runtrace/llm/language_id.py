@@ -10,6 +10,7 @@ without words, n-gram sizes or weights to choose.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,8 +26,7 @@ UNDETERMINED = "und"
 
 #: Characters that are read side by side; every phrase ends at the end of its piece.
 PIECE = 256
-PAD, GAP, RARE, FIRST = 0, 1, 2, 3
-CLASSES = 64
+PAD, GAP, UNSEEN, FIRST = 0, 1, 2, 3
 
 
 class Languages(NamedTuple):
@@ -35,10 +35,21 @@ class Languages(NamedTuple):
     texts: tuple[str, ...]
 
 
+class Table(NamedTuple):
+    """The transitions of an automaton, whose states are numbers at least 0, the start.
+
+    A state has one for a class if `owner[state + class]` is the state, and it leads to
+    `following[state + class]`.  Otherwise a new phrase starts, at `again[class]`.
+    """
+    owner: np.ndarray
+    following: np.ndarray
+    again: np.ndarray
+
+
 class Automata(NamedTuple):
     """The class of every code point, and one transition table per language."""
     classes: np.ndarray
-    tables: list[np.ndarray]
+    tables: list[Table]
 
 
 def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -146,43 +157,40 @@ def _read_group(group, classes, tables, phrases, read, letters):
                                   dtype=np.uint32)]
     starts = np.concatenate(([0], np.cumsum(lanes)[:-1])) * PIECE
     shift = starts - np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    laid = np.zeros(lanes.sum() * PIECE, dtype=np.uint8)
+    laid = np.zeros(lanes.sum() * PIECE, dtype=np.int32)
     laid[np.arange(len(signs)) + np.repeat(shift, lengths)] = signs
-    columns = np.ascontiguousarray(laid.reshape(-1, PIECE).T).astype(np.int32)
+    columns = np.ascontiguousarray(laid.reshape(-1, PIECE).T)
     lane_owner = np.repeat(owner, lanes)
     n = len(read)
-    for k, table in enumerate(tables):
+    used = (columns != PAD).sum(axis=0)
+    for k, (owner_of, following, again) in enumerate(tables):
         state = np.zeros(columns.shape[1], dtype=np.int32)
-        count = np.zeros_like(state)
+        # No state has a transition for padding, so each sign of it counts as a phrase.
+        count = used - PIECE
         for column in columns:
-            state += column
-            entry = table.take(state)
-            count += entry & 1
-            np.right_shift(entry, 1, out=state)
+            at = state + column
+            new = owner_of.take(at) != state
+            count += new
+            state = np.where(new, again.take(column), following.take(at))
         phrases[:, k] += np.bincount(lane_owner, weights=count, minlength=n)
     read += np.bincount(owner, weights=lengths, minlength=n)
-    letters += np.bincount(lane_owner, weights=(columns >= RARE).sum(axis=0), minlength=n)
+    letters += np.bincount(lane_owner, weights=(columns >= UNSEEN).sum(axis=0), minlength=n)
 
 
 def build_automata(languages: Languages) -> Automata:
     """Turn every language's labelled text into a table that reads texts.
 
-    Letters count without regard to case; the most frequent ones have a class each,
-    all others one together, and so have all signs that are no letters.
+    Letters count without regard to case.  Each letter of any labelled text has a class
+    of its own; letters that none has share one, and so do all signs that are no letters.
     """
-    seen: dict[str, int] = {}
-    for c in "".join(languages.texts).lower():
-        seen[c] = seen.get(c, 0) + 1
-    letters = sorted((c for c in seen if c.isalpha()), key=lambda c: (-seen[c], c))
-    classes = np.full(0x110000, GAP, dtype=np.uint8)
-    classes[[i for i in range(0x110000) if chr(i).isalpha()]] = RARE
-    for k, c in enumerate(letters[:CLASSES - FIRST], FIRST):
-        for form in {c, c.upper()}:
-            if len(form) == 1:
-                classes[ord(form)] = k
-    width = FIRST + min(len(letters), CLASSES - FIRST)
+    folded = {i: chr(i).lower()[0] for i in range(0x110000) if chr(i).isalpha()}
+    seen = Counter(folded[ord(c)] for t in languages.texts for c in t if c.isalpha())
+    own = {c: k for k, c in enumerate(sorted(seen, key=lambda c: (-seen[c], c)), FIRST)}
+    classes = np.full(0x110000, GAP, dtype=np.int32)
+    classes[list(folded)] = [own.get(c, UNSEEN) for c in folded.values()]
     return Automata(classes, [_table(suffix_automaton(classes[np.frombuffer(
-        t.encode("utf-32-le", "replace"), dtype=np.uint32)].tolist()), width) for t in languages.texts])
+        t.encode("utf-32-le", "replace"), dtype=np.uint32)].tolist()), FIRST + len(own))
+        for t in languages.texts])
 
 
 def suffix_automaton(signs: list[int]) -> list[dict[int, int]]:
@@ -214,15 +222,29 @@ def suffix_automaton(signs: list[int]) -> list[dict[int, int]]:
     return steps
 
 
-def _table(steps: list[dict[int, int]], width: int) -> np.ndarray:
-    """Flat table: at `state * width + class`, twice the next such offset, plus 1 if a
-    new phrase starts with this character.  Padding leads to the start for free."""
-    again = np.ones(width, dtype=np.int32)
+def _table(steps: list[dict[int, int]], width: int) -> Table:
+    """Lay the states' transitions into one another's gaps, so that the table grows with
+    their number and not with the number of classes.
+
+    States with many transitions are placed first, each at the next number that no other
+    state has and where all its transitions find room.  Whenever the states have half as
+    many, the search starts over, to fill the gaps left.
+    """
+    places, taken, filled = [0] * len(steps), {0}, {}
+    at, size = 1, 0
+    for state in sorted(range(1, len(steps)), key=lambda s: -len(steps[s])):
+        own = steps[state]
+        if len(own).bit_length() != size:
+            at, size = 1, len(own).bit_length()
+        while at in taken or any(at + sign in filled for sign in own):
+            at += 1
+        places[state] = at
+        taken.add(at)
+        filled.update((at + sign, (at, to)) for sign, to in own.items())
+    owner = np.full(max(taken) + width, -1, dtype=np.int32)
+    following, again = np.zeros_like(owner), np.zeros(width, dtype=np.int32)
+    for place, (state, to) in filled.items():
+        owner[place], following[place] = state, places[to]
     for sign, to in steps[0].items():
-        again[sign] = 2 * to * width + 1
-    again[RARE], again[PAD] = 1, 0
-    table = np.tile(again, (len(steps), 1))
-    moves = np.array([(s, c, to) for s, own in enumerate(steps) if s for c, to in own.items()
-                      if c != RARE], dtype=np.int64).reshape(-1, 3)
-    table[moves[:, 0], moves[:, 1]] = 2 * moves[:, 2] * width
-    return table.ravel()
+        again[sign] = places[to]
+    return Table(owner, following, again)

@@ -135,6 +135,16 @@ def test_languages_are_told_apart_on_held_out_documents(spark, sf001):
     assert language_id.learn(docs.limit(0)).labels == ()
 
 
+def test_languages_of_large_scripts_are_told_apart():
+    """Each made-up language has its own order of the same 600 letters, and texts that start anywhere in it."""
+    letters = [chr(0x4E00 + i) for i in range(600)]
+    orders = ["".join(letters[i * step % 600] for i in range(600)) for step in (1, 7, 11)]
+    languages = language_id.Languages(("a", "b", "c"), tuple(orders))
+    texts = [order[at:at + 40] for order in orders for at in range(0, 560, 40)]
+    phrases, _, _ = language_id.count_phrases(texts, language_id.build_automata(languages))
+    assert phrases.tolist() == [[1 if i // 14 == k else 40 for k in range(3)] for i in range(len(texts))]
+
+
 @pytest.mark.parametrize("n", [0, 1, 5, id_coder.BLOCK, id_coder.BLOCK + 1])
 def test_packed_ids_come_back_and_damage_is_found(n):
     ids = np.random.default_rng(n).integers(0, 65536, n)
