@@ -21,7 +21,25 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+#: Countries by the length of their IBANs.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_of_length(length: int, countries: str) -> str:
+    fours, rest = divmod(length - 4, 4)
+    return (rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}"
+            + (rf" ?[A-Z0-9]{{{rest}}}" if rest else ""))
+
+
+# A country's own length comes first, so that a word or number after the IBAN is not taken for its end.
+IBAN = (r"(?<![A-Za-z0-9])(?=[A-Z]{2}\d{2})(?:" + "|".join(_iban_of_length(*x) for x in IBAN_LENGTHS.items())
+        + r"|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 YEAR_FIRST = r"(?<![\d./-])(?:19|20)\d\d(?<y>[-/.])[01]\d\k<y>[0-3]\d(?![\d/-]|\.\d)"
 YEAR_LAST = r"(?<![\d./-])[0-3]\d(?<z>[-/.])[0-3]\d\k<z>(?:19|20)\d\d(?![\d/-]|\.\d)"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"

@@ -69,6 +69,17 @@ def test_pseudonyms_keep_form_checks_and_links(spark):
     assert (got[7].text, got[8].text) == (None, "")
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # Numbers from public examples of the formats, the texts made up for the test.
+    rows = [(1, "ES9121000418450200051332 BIC", 1), (2, "AT61 1904 3002 3457 3201 EUR", 1),
+            (3, "BE68 5390 0754 7034 4111 1111 1111 1111", 2), (4, "DE89370400440532013000 12 A", 1)]
+    got = {r.doc_id: r for r in pseudonymised(spark, [r[:2] for r in rows])}
+    for i, text, replaced in rows:
+        assert got[i].replaced == replaced and len(got[i].text) == len(text)
+        assert text[4:14] not in got[i].text
+    assert [got[i].text[-4:] for i in (1, 2, 4)] == [" BIC", " EUR", "12 A"]
+
+
 def pseudonymised(spark, rows):
     return pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "s").collect()
 
