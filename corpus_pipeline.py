@@ -22,9 +22,13 @@ READ = ("doc_id", "text", "lang", "source", "n_chars")
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set `lang` to the language found in the text, learned from the labelled documents.
 
-    Documents without text or letters go.
+    Documents without text or letters go.  If none with text is labelled, there is nothing
+    to learn from, and the others stay as they are.
     """
-    found = language_id.predict(_with_one_extra(docs), language_id.learn(docs))
+    languages = language_id.learn(docs)
+    if not languages.labels:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(_with_one_extra(docs), languages)
     return _columns_of(docs, found.filter(F.col("lang_pred") != language_id.UNDETERMINED),
                        lang=F.col("lang_pred"))
 

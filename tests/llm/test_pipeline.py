@@ -1,6 +1,7 @@
 """The corpus pipeline on small tables with odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -42,6 +43,15 @@ def test_every_stage_takes_odd_rows_and_keeps_further_columns(spark):
         (str(r.doc_id), len(r.text.encode())) for r in left["sample mixture"])
 
 
+def test_documents_without_labels_stay(spark):
+    rows, docs = documents(spark)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.identify_languages(spark, unlabelled, "")
+    assert found.columns == docs.columns
+    assert {(r.doc_id, r.lang) for r in found.collect()} == {
+        (i, None) for i in {r[0] for r in rows} - {17, 18, 19} | {None}}
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 10, *[(1, "", None, None, None, *[None] * 5)] * 2]])
 def test_tables_without_any_text(spark, rows):
     docs = spark.createDataFrame(rows, COLUMNS)
