@@ -44,12 +44,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, once.
 
+    Different texts that share an id are compared like those of different documents.
     Documents without an id stay, since nothing could name them as copies.
     """
-    groups = simhash.near_copies(docs, words=3, distance=2)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    once = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), F.xxhash64("*"))
-    kept = _with_one_extra(docs).join(first, "doc_id").withColumn("nth", F.row_number().over(once))
+    own = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("version")))
+    named = _with_one_extra(docs).withColumn("own", own)
+    groups = simhash.near_copies(named, key="own", words=3, distance=2)
+    first = groups.filter("own = component_id").select("own").distinct()
+    once = Window.partitionBy("own").orderBy(F.xxhash64("*"))
+    kept = named.join(first, "own").withColumn("nth", F.row_number().over(once))
     return _columns_of(docs, kept.filter("nth = 1")).unionByName(docs.filter(F.col("doc_id").isNull()))
 
 

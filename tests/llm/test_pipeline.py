@@ -52,6 +52,14 @@ def test_documents_without_labels_stay(spark):
         (i, None) for i in {r[0] for r in rows} - {17, 18, 19} | {None}}
 
 
+def test_different_texts_that_share_an_id_stay(spark):
+    first, other = "the river runs slowly under the old bridge", "a quite different text about mills and bread"
+    rows = [(1, first), (1, other), (1, first), (2, first), (3, other), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [("1", other), ("1", first), ("None", first)]
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 10, *[(1, "", None, None, None, *[None] * 5)] * 2]])
 def test_tables_without_any_text(spark, rows):
     docs = spark.createDataFrame(rows, COLUMNS)
