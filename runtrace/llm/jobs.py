@@ -6,12 +6,14 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtrace.llm import (bpe, language_id, line_dedup, mixing, partition_index, pseudonyms,
-                          sharding, simhash, token_files, topk_search)
-from runtrace.session import ensure_checkpoint_dir
+from runtrace.llm import (bpe, collocations, language_id, line_dedup, minhash, mixing,
+                          partition_index, pseudonyms, sharding, simhash, token_files, topk_search,
+                          whitening)
+from runtrace.session import ensure_checkpoint_dir, materialize
 
 #: Where pseudonyms must be linked between jobs but not be guessed, set this variable.
 SECRET_VARIABLE = "PSEUDONYM_SECRET"
@@ -106,3 +108,48 @@ def token_files_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
                       _tokenizer("word_bpe_49k.json"), end_id=1)
     return token_files.read(spark, path).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words that belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group over shared shingles of five words (85 % and more), and
+    whether it is the one of its group to keep."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"), similarity=85)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, one row each.
+
+    Vectors are first rounded down to 64ths and shifted to whole numbers, which makes their
+    sums exact.  `deviation` is the vector's squared distance from the mean times the
+    square of `n`; `explained` is the component's share of the variance, and
+    `identity_error` tells how far all whitened vectors are from being uncorrelated.
+    """
+    rows = whitening.finite_vectors(_table(spark, tables_dir, "embeddings"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1000000)
+    rows = materialize(rows.select("vec_id", whole.alias("x")))  # five passes read it
+    fitted = whitening.fit(rows, "x", 32)
+    if fitted.count == 0:
+        return spark.createDataFrame([], WHITENED)
+    sums = [r["s"] for r in rows.select(F.posexplode("x").alias("at", "v")).groupBy("at")
+            .agg(F.sum("v").alias("s")).orderBy("at").collect()]
+    apart = F.zip_with("x", F.array(*[F.lit(s).cast("long") for s in sums]), lambda x, s: x * fitted.count - s)
+    whitened = materialize(whitening.whiten(
+        rows.select("vec_id", "x", F.aggregate(apart, F.lit(0).cast("long"), lambda t, d: t + d * d)
+                    .alias("deviation")), fitted, "x"))
+    size = len(fitted.eigenvalues)
+    _, _, covariance = whitening.moments(whitened, "whitened")
+    error = float(abs(covariance - np.eye(size)).max(initial=0))
+    explained = F.array(*[F.lit(float(e / fitted.trace)) for e in fitted.eigenvalues]).cast("array<double>")
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(error).alias("identity_error")))
+
+
+WHITENED = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+            "identity_error double")
