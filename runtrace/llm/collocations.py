@@ -5,14 +5,16 @@ padded to the length of the longest phrase.  Only these windows are counted.  A
 over their columns then sums them to ever shorter prefixes, which gives the count of
 every phrase and word without an n-gram listing for each length.
 
-A phrase cannot be more frequent than a word or a pair of words inside it.  A first
-pass therefore counts these in a table of fixed size, and windows end before what is too
-rare, so that few different windows remain.  Words and pairs share table entries, which
-can only keep a window longer: counts of frequent phrases are exact at every table size.
+Most windows hold rare words or phrases.  A first pass therefore counts all phrases in a
+hash table with about one entry per word of the corpus, and windows end where they get too
+rare, so that few different windows remain.  Phrases share table entries, which can only
+keep a window longer: counts of frequent phrases are exact at every table size.  The table
+is added up in slices and reaches the tasks as one bit an entry, 128 MB at most.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import reduce
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from runtrace.session import materialize, ship_package
 
 BREAKS = r"[.,;:!?\x0A-\x0D]"
-TABLE_BITS = 24
+LEAST_BITS, MOST_BITS = 20, 30  # entries of the table, as powers of two
 SLICES = 64
 WORDS = 1 << 20  # words that a task holds at a time
 
@@ -49,58 +51,58 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     ship_package(docs.sparkSession)
     pieces = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"),
                          F.explode(F.split(F.col(f"`{text}`"), BREAKS)).alias("piece")).filter("piece <> ''")
-    counts = phrase_counts(pieces, frequent_entries(pieces, least), longest, least)
+    letters = docs.agg(F.sum(F.length(F.col(f"`{text}`")))).first()[0] or 0
+    bits = min(max(round(math.log2(letters / 6 + 1)), LEAST_BITS), MOST_BITS)
+    counts = phrase_counts(pieces, frequent_entries(pieces, bits, longest, least), longest, least)
     return _ranked(_scored(counts, longest), counts, longest, absorbed, top)
 
 
-def frequent_entries(pieces: DataFrame, least: int) -> np.ndarray:
-    """A bit per table entry: set if its words and pairs occur `least` times together.
-
-    Counts stop at `least` (255 at most), so an entry takes one byte on its way."""
-    stop = min(least, 255)
-    size = 1 << TABLE_BITS
+def frequent_entries(pieces: DataFrame, bits: int, longest: int, least: int) -> np.ndarray:
+    """A bit per table entry: set if its words and phrases occur `least` times together."""
+    stop = min(least, 127)  # counts end here, so that they take one byte
+    size = (1 << bits) // SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.uint8)
         for words in _word_lists(batches):
-            single, pair, follows = words.entries()
-            entries, n = np.unique(np.append(single, pair[follows]), return_counts=True)
-            table[entries] = np.minimum(table[entries] + n, stop)
-        if table.any():
-            yield pa.record_batch({"part": pa.array(range(SLICES), pa.int32()),
-                                   "counts": [zlib.compress(p, 1) for p in np.split(table, SLICES)]})
+            found, n = np.unique(np.concatenate([e[whole] for e, whole in words.entries(bits, longest)]),
+                                 return_counts=True)
+            n, edges = np.minimum(n, stop).astype(np.uint8), np.searchsorted(found, np.arange(SLICES + 1) * size)
+            packed = [zlib.compress(np.diff(found[a:b], prepend=i * size).astype("<u4").tobytes()
+                                    + n[a:b].tobytes(), 1)
+                      for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
+            yield pa.record_batch({"part": pa.array(range(SLICES), pa.int32()), "counts": packed})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-                own = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint8).astype(np.uint16)
-                sums[part] = np.minimum(sums.get(part, 0) + own, stop)
+            for part, packed in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
+                raw = zlib.decompress(packed.as_buffer())
+                at = np.cumsum(np.frombuffer(raw, "<u4", len(raw) // 5))
+                own = sums.setdefault(part, np.zeros(size, np.uint8))
+                own[at] = np.minimum(own[at] + np.frombuffer(raw, np.uint8, len(at), 4 * len(at)), stop)
         yield pa.record_batch({"part": pa.array(sums, pa.int32()), "bits": pa.array(
             [np.packbits(s >= stop).tobytes() for s in sums.values()], pa.binary())})
 
     parts = (pieces.mapInArrow(count, "part int, counts binary").repartition(SLICES, "part")
              .mapInArrow(total, "part int, bits binary").collect())
-    bits = np.zeros((SLICES, size // SLICES // 8), np.uint8)
+    table = np.zeros((SLICES, size // 8), np.uint8)
     for row in parts:
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.reshape(-1)
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.reshape(-1)
 
 
 def phrase_counts(pieces: DataFrame, frequent: np.ndarray, longest: int, least: int) -> DataFrame:
     """(`lang`, `size`, `phrase`, `count`) of all words and phrases that occur `least` times;
     size 0 has the number of words of the language."""
     shared = pieces.sparkSession.sparkContext.broadcast(frequent)
-    names = [f"w{i}" for i in range(1, longest + 1)]
+    names, bits = [f"w{i}" for i in range(1, longest + 1)], len(frequent).bit_length() + 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _word_lists(batches):
-            single, pair, follows = words.entries()
-            open_, linked = _set(shared.value, single), follows & _set(shared.value, pair)
-            columns = {"lang": words.langs, "w1": np.where(open_, words.codes, -1)}
-            for i in range(1, longest):
-                open_ = open_ & np.append(linked[i - 1:], np.zeros(i - 1, bool))
-                columns[names[i]] = np.where(open_, np.append(words.codes[i:], np.zeros(i, np.int32)), -1)
+            columns, kept = {"lang": words.langs}, True
+            for i, (entry, whole) in enumerate(words.entries(bits, longest)):
+                kept = kept & whole & (shared.value[entry >> 3] >> (7 - (entry & 7)) & 1).astype(bool)
+                columns[names[i]] = np.where(kept, _ahead(words.codes, i), -1)
             windows = pa.table(columns).group_by(list(columns)).aggregate([([], "count_all")])
             found = {"lang": words.lang_names.take(windows["lang"])} | {
                 n: words.spelling(windows[n]) for n in names} | {"n": windows["count_all"]}
@@ -174,13 +176,15 @@ class _Words:
         langs = table["lang"].combine_chunks().dictionary_encode()
         self.lang_names, self.langs = langs.dictionary, langs.indices.to_numpy()[self.pieces]
 
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per word its table entry and that of the pair with the next word, by language,
-        and whether the next word is in the same piece."""
-        own = _hashes(self.spellings)[self.codes] ^ _hashes(self.lang_names)[self.langs]
-        after = np.append(own[1:], np.zeros(1, np.uint64))
-        follows = np.append(self.pieces[1:] == self.pieces[:-1], False)[:len(own)]
-        return _entry(own), _entry(own * np.uint64(0x9E3779B97F4A7C15) + after), follows
+    def entries(self, bits: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 1, 2, ... words: the table entry of the one that starts at each word,
+        and whether it lies in one piece."""
+        own = _hashes(self.spellings)[self.codes]
+        mixed = _hashes(self.lang_names)[self.langs]
+        for i in range(longest):
+            mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + _ahead(own, i)
+            spread = mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - bits)
+            yield spread.astype(np.int64), _ahead(self.pieces, i, -1) == self.pieces
 
     def spelling(self, codes: pa.ChunkedArray) -> pa.Array:
         """The words with these codes; padding (-1) is the empty word."""
@@ -189,12 +193,11 @@ class _Words:
         return pc.fill_null(self.spellings.take(known), "")
 
 
-def _entry(mixed: np.ndarray) -> np.ndarray:
-    return (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
-def _set(bits: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    return (bits[entries >> 3] >> (7 - (entries & 7)) & 1).astype(bool)
+def _ahead(values: np.ndarray, places: int, end: int = 0) -> np.ndarray:
+    """For every place the value so many places on."""
+    out = np.full(len(values), end, values.dtype)
+    out[:max(0, len(values) - places)] = values[places:]
+    return out
 
 
 def _hashes(names: pa.Array) -> np.ndarray:
