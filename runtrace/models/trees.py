@@ -1,43 +1,47 @@
-"""Boosted regression trees on the feature matrix, with MLlib.
+"""Boosted regression trees on the feature matrix, grown on Spark.
 
 Training target is ln(1 + titer); predictions are mapped back with expm1 and
-metrics are computed on the titer scale.  Missing feature values are filled
-with the training mean of that feature (0 when a feature is missing in every
-training run); fills are computed on the training rows only, so in
-cross-validation the held-out fold never informs them.  Fitting is MLlib's
-distributed gradient boosting; the feature matrix is checkpointed once and
-shared by all folds and configurations.
+metrics are computed on the titer scale.  Missing feature values stay missing:
+every split learns on which side they go.
+
+Runs are binned once and dealt into blocks of up to `BLOCK_RUNS`.  A task takes one
+block and grows some of the models that are wanted (folds, repeats) on it, so a
+cross-validation is a single Spark job.  Where a table has several blocks, a model is
+the mean of the forests grown on each, so that every run is learned from and no task
+holds more than one block.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import itertools
-from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+import json
+import time
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtrace.functions.numeric import finite_or_null
+from runtrace.models import boosting
 from runtrace.models.bundle import MODEL, Predictor, write_manifest
 from runtrace.operators import evaluation as ev
 from runtrace.roles import TARGET_NAME
+from runtrace.session import materialize, ship_package
 
 KEY = "exp_id"
 TARGET = "y_titer"
-LABEL = "_label"
+BLOCK_RUNS = 200_000
+METRICS = ("rmse", "mae", "mape", "r2")
 
 
 @dataclass(frozen=True)
 class TreeParams:
-    """Boosting settings; defaults follow the project's tuned model.  The L2
-    leaf penalty of other boosting libraries has no MLlib counterpart."""
+    """Boosting settings; defaults follow the project's tuned model."""
 
     n_estimators: int = 300
     max_depth: int = 3
@@ -45,13 +49,14 @@ class TreeParams:
     subsample: float = 0.8
     colsample_bytree: float = 0.8
     min_child_weight: int = 3
+    reg_lambda: float = 1.0
 
-    def estimator(self, seed: int) -> GBTRegressor:
-        return GBTRegressor(featuresCol="_features", labelCol=LABEL, predictionCol="_pred",
-                            maxIter=self.n_estimators, maxDepth=self.max_depth,
-                            stepSize=self.learning_rate, subsamplingRate=self.subsample,
-                            featureSubsetStrategy=str(self.colsample_bytree),
-                            minInstancesPerNode=self.min_child_weight, seed=seed)
+
+class TreeModel(NamedTuple):
+    """A fitted model: the features' bin edges and one forest per block of runs."""
+    features: list[str]
+    edges: list[np.ndarray]
+    forests: list[boosting.Forest]
 
 
 # The tuning grid: every combination of these values.
@@ -62,6 +67,7 @@ GRID = {
     "subsample": (0.7, 0.9),
     "colsample_bytree": (0.7, 0.9),
     "min_child_weight": (1, 3, 5),
+    "reg_lambda": (0.5, 1.0, 3.0),
 }
 
 
@@ -71,64 +77,126 @@ def grid_configs(**values: Sequence) -> list[TreeParams]:
     return [TreeParams(**dict(zip(grid, v))) for v in itertools.product(*grid.values())]
 
 
-def fill_values(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """Training mean of each feature, 0 where a feature has no value."""
-    row = train.agg(*[F.avg(finite_or_null(F.col(c))).alias(c) for c in features]).first()
-    return {c: (0.0 if row[c] is None else float(row[c])) for c in features}
+def bin_edges(runs: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+    """Per feature the quantiles that its bins end at."""
+    clean = runs.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in features])
+    at = [i / (boosting.BINS - 1) for i in range(1, boosting.BINS - 1)]
+    return [np.unique(q) for q in clean.approxQuantile(list(features), at, 0.002)]
 
 
-def _prepared(df: DataFrame, features: Sequence[str], fills: dict[str, float]) -> DataFrame:
-    cols = [F.coalesce(finite_or_null(F.col(c).cast("double")), F.lit(fills[c])).alias(c)
-            for c in features]
-    extra = [c for c in (KEY, TARGET) if c in df.columns]
-    return df.select(*extra, *cols)
+def _binned(features: Sequence[str], edges: list[np.ndarray]) -> Column:
+    """One byte per feature: the bin of its value."""
+    @F.arrow_udf("binary")
+    def binned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            values = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(edges))
+            yield pa.array([row.tobytes() for row in boosting.bin_values(values, edges)], pa.binary())
+    nan = F.lit(float("nan"))
+    return binned(F.array(*[F.coalesce(F.col(c).cast("double"), nan) for c in features]))
 
 
-def fit(train: DataFrame, features: Sequence[str], params: TreeParams, seed: int = 0):
-    """Fit on rows with a target; returns the MLlib pipeline model and fills."""
-    fills = fill_values(train, features)
-    prepared = _prepared(train, features, fills).withColumn(LABEL, F.log1p(TARGET))
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_features"),
-                            params.estimator(seed)])
-    return pipe.fit(prepared), fills
+def training_rows(labelled: DataFrame, features: Sequence[str],
+                  assignment: DataFrame | None = None) -> tuple[DataFrame, list[np.ndarray]]:
+    """The binned runs with their target and, per repeat, their fold, written out once."""
+    ship_package(labelled.sparkSession)
+    edges = bin_edges(labelled, features)
+    rows = labelled.select(KEY, TARGET, _binned(features, edges).alias("bins"))
+    if assignment is None:
+        return materialize(rows.withColumn("folds", F.array().cast("array<int>"))), edges
+    folds = assignment.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("repeat", "fold"))).alias("f"))
+    return materialize(rows.join(folds.select(KEY, F.col("f.fold").alias("folds")), KEY)), edges
 
 
-def score(model, fills: dict[str, float], df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """(key, [target,] prediction) with predictions on the titer scale."""
-    out = model.transform(_prepared(df, features, fills))
-    extra = [c for c in (KEY, TARGET) if c in df.columns]
-    return out.select(*extra, F.expm1("_pred").alias("prediction"))
+def _grown(rows: DataFrame, params: TreeParams, models: list[tuple[int, int]], seed: int,
+           output, schema: str) -> DataFrame:
+    """`output` of every model (repeat and held-out fold) on every block of runs."""
+    blocks = max(1, -(-rows.count() // BLOCK_RUNS))
+    groups = min(len(models), max(1, rows.sparkSession.sparkContext.defaultParallelism // blocks))
+    dealt = rows.select("*", F.xxhash64(KEY).alias("draw"), F.explode(
+        F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    task = F.col("group") * blocks + F.pmod("draw", F.lit(blocks))
 
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [b for b in batches if b.num_rows]
+        if not own:
+            return
+        table = pa.Table.from_batches(own).sort_by("draw")
+        bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(len(table), -1)
+        target, draw = np.log1p(table[TARGET].to_numpy()), table["draw"].to_numpy().view(np.uint64)
+        folds = np.array(table["folds"].to_pylist()).reshape(len(table), -1)
+        for repeat, fold in models[table["group"][0].as_py()::groups]:
+            known = np.ones(len(table), bool) if fold < 0 else folds[:, repeat] != fold
+            started = time.perf_counter()
+            if known.any():
+                forest, value = boosting.grow(bins, target, known, draw, params, seed + repeat)
+                yield output(table, repeat, fold, ~known, forest, value, time.perf_counter() - started)
 
-def _fold_frames(labelled: DataFrame, assignment: DataFrame, repeat: int, fold: int):
-    ids = assignment.filter((F.col("repeat") == repeat) & (F.col("fold") == fold)).select(KEY)
-    test = labelled.join(ids, KEY, "left_semi")
-    train = labelled.join(ids, KEY, "left_anti")
-    return train, test
+    return dealt.repartitionById(groups * blocks, task.cast("int")).mapInArrow(grow, schema)
 
 
-def cv_predictions(matrix: DataFrame, features: Sequence[str], params: TreeParams,
-                   folds: int = 5, repeats: int = 1, seed: int = 0,
-                   parallelism: int = 4) -> DataFrame:
-    """Out-of-fold tree predictions and mean-baseline predictions: one row per
-    run and repeat with its fold, target, `prediction` and `baseline`.  Folds
-    are fitted concurrently, `parallelism` Spark jobs at a time."""
-    labelled = matrix.filter(F.col(TARGET).isNotNull())
-    assignment = ev.repeated_folds(labelled.select(KEY), folds, repeats, seed)
+def fit(labelled: DataFrame, features: Sequence[str], params: TreeParams, seed: int = 0) -> TreeModel:
+    """Fit on all rows, which must have a target."""
+    rows, edges = training_rows(labelled, features)
+
+    def forest(table, repeat, fold, held_out, forest, value, seconds):
+        return pa.record_batch({"forest": pa.array([_packed(forest)], pa.string())})
+
+    grown = _grown(rows, params, [(0, -1)], seed, forest, "forest string").collect()
+    if not grown:
+        raise ValueError("no run has a target to learn from")
+    return TreeModel(list(features), edges, [_unpacked(r["forest"]) for r in grown])
+
+
+def _packed(forest: boosting.Forest) -> str:
+    return json.dumps([np.asarray(part).tolist() for part in forest])
 
-    def one(rk):
-        r, k = rk
-        train, test = _fold_frames(labelled, assignment, r, k)
-        model, fills = fit(train, features, params, seed + r)
-        mean = train.agg(F.avg(TARGET).alias("baseline"))
-        return (score(model, fills, test, features).crossJoin(F.broadcast(mean))
-                .select(F.lit(r).alias("repeat"), F.lit(k).alias("fold"), KEY, TARGET,
-                        "prediction", "baseline"))
 
-    jobs = [(r, k) for r in range(repeats) for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(one, jobs))
-    return functools.reduce(DataFrame.unionByName, parts)
+def _unpacked(text: str) -> boosting.Forest:
+    base, *parts = json.loads(text)
+    return boosting.Forest(base, *[np.array(p) for p in parts])
+
+
+def score(model: TreeModel, df: DataFrame) -> DataFrame:
+    """(key, [target,] prediction) with predictions on the titer scale."""
+    ship_package(df.sparkSession)
+    width, forests = len(model.features), model.forests
+
+    @F.arrow_udf("double")
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            bins = np.frombuffer(b"".join(batch.to_pylist()), np.uint8).reshape(len(batch), width)
+            yield pa.array(np.mean([boosting.predict(f, bins) for f in forests], axis=0))
+
+    extra = [c for c in (KEY, TARGET) if c in df.columns]
+    return df.select(*extra, F.expm1(predicted(_binned(model.features, model.edges))).alias("prediction"))
+
+
+def cv_predictions(rows: DataFrame, params: TreeParams, folds: int = 5, repeats: int = 1,
+                   seed: int = 0) -> DataFrame:
+    """Out-of-fold predictions over `training_rows` with an assignment to folds: one row per
+    run and repeat with its fold, target, `prediction`, the `baseline` (mean titer of the
+    other folds) and the `seconds` that the fold's model took."""
+    def held_out(table, repeat, fold, held_out, forest, value, seconds):
+        n = int(held_out.sum())
+        return pa.record_batch({
+            "repeat": pa.array([repeat] * n, pa.int32()), "fold": pa.array([fold] * n, pa.int32()),
+            KEY: table[KEY].filter(held_out).combine_chunks(), TARGET: table[TARGET].filter(held_out).combine_chunks(),
+            "prediction": np.expm1(value[held_out]), "seconds": np.full(n, seconds)})
+
+    models = [(r, k) for r in range(repeats) for k in range(folds)]
+    preds = materialize(_grown(rows, params, models, seed, held_out, f"repeat int, fold int, {KEY} string, "
+                               f"{TARGET} double, prediction double, seconds double"))
+    assignment = rows.select(KEY, F.posexplode("folds").alias("repeat", "fold"))
+    baseline = (ev.baseline_fold_predictions(rows.select(KEY, TARGET), assignment)
+                .groupBy("repeat", "fold").agg(F.first("prediction").alias("baseline")))
+    return preds.join(baseline, ["repeat", "fold"])
+
+
+def folded_rows(matrix: DataFrame, features: Sequence[str], folds: int, repeats: int,
+                seed: int = 0) -> DataFrame:
+    """The labelled runs of a feature matrix, binned and assigned to folds."""
+    labelled = matrix.filter(F.col(TARGET).isNotNull())
+    return training_rows(labelled, features, ev.repeated_folds(labelled.select(KEY), folds, repeats, seed))[0]
 
 
 def fold_metrics(preds: DataFrame) -> DataFrame:
@@ -144,38 +212,48 @@ def cross_validate(matrix: DataFrame, features: Sequence[str], params: TreeParam
                    folds: int = 5, repeats: int = 5, seed: int = 0) -> DataFrame:
     """Per repeat and fold, metrics of the trees and of the mean baseline on the
     same held-out runs."""
-    return fold_metrics(cv_predictions(matrix, features, params, folds, repeats, seed))
+    rows = folded_rows(matrix, features, folds, repeats, seed)
+    return fold_metrics(cv_predictions(rows, params, folds, repeats, seed))
 
 
 def metric_summary(per_fold: DataFrame) -> DataFrame:
     """Mean and population std of each metric across folds, per model."""
     aggs = []
-    for m in ("rmse", "mae", "mape", "r2"):
+    for m in METRICS:
         aggs += [F.avg(m).alias(f"{m}_mean"), F.stddev_pop(m).alias(f"{m}_std")]
     return per_fold.groupBy("model").agg(F.count(F.lit(1)).alias("n_folds"), *aggs)
 
 
-def save(spark: SparkSession, path: str, model, fills: dict[str, float],
-         features: Sequence[str], params: TreeParams, extra: dict | None = None) -> None:
-    """Save the pipeline under `path/model` and its manifest."""
-    model.save(f"{path}/{MODEL}")
-    manifest = {"model_type": "trees", "target": TARGET_NAME, "features": list(features),
-                "fills": fills, "params": params.__dict__,
-                "created_at": dt.datetime.now(dt.timezone.utc).isoformat()}
-    manifest.update(extra or {})
-    write_manifest(spark, path, manifest)
+def save(spark: SparkSession, path: str, model: TreeModel, params: TreeParams,
+         extra: dict | None = None) -> None:
+    """Save the forests and bin edges under `path/model`, and the manifest."""
+    edges = json.dumps([e.tolist() for e in model.edges])
+    spark.createDataFrame([(edges, _packed(f)) for f in model.forests], "edges string, forest string"
+                          ).write.parquet(f"{path}/{MODEL}")
+    manifest = {"model_type": "trees", "target": TARGET_NAME, "features": model.features,
+                "params": params.__dict__, "created_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+    write_manifest(spark, path, manifest | (extra or {}))
+
+
+def load(spark: SparkSession, path: str, features: Sequence[str]) -> TreeModel:
+    """Read a saved model back; fails on a missing or damaged one."""
+    try:
+        parts = spark.read.parquet(f"{path}/{MODEL}").collect()
+        edges = [np.array(e) for e in json.loads(parts[0]["edges"])]
+        if len(edges) != len(features):
+            raise ValueError("features and bins differ in number")
+        return TreeModel(list(features), edges, [_unpacked(p["forest"]) for p in parts])
+    except Exception as exc:
+        raise ValueError(f"corrupt or missing tree model at {path}") from exc
 
 
 def predict(predictor: Predictor, df: DataFrame) -> DataFrame:
     """Score a feature table with a loaded tree model."""
-    aligned = predictor.align(df)
-    fills = predictor.manifest["fills"]
-    out = predictor.pipeline.transform(_prepared(aligned, predictor.features, fills))
-    return out.select(predictor.key, F.expm1("_pred").alias("prediction"))
+    return score(predictor.model, predictor.align(df))
 
 
-def importances(model, features: Sequence[str]) -> list[tuple[str, float]]:
-    """(feature, importance) of a fitted pipeline, importances summing to 1."""
-    gbt = model.stages[-1]
-    imp = gbt.featureImportances.toArray()
-    return list(zip(features, (float(v) for v in imp)))
+def importances(model: TreeModel) -> list[tuple[str, float]]:
+    """(feature, importance): its share of the gain of all splits."""
+    gain = sum(np.bincount(f.feature.reshape(-1), f.gain.reshape(-1), len(model.features))
+               for f in model.forests)
+    return list(zip(model.features, (gain / (gain.sum() or 1.0)).tolist(), strict=True))

@@ -27,8 +27,8 @@ LABEL_REPLACEMENTS = (
     ("bio_total_cell_density_", "Total cell density "),
     ("bio_x_glc_", "Glc "),
     ("bio_x_gln_", "Gln "),
-    ("tsfel_X:", ""),
-    ("gompertz_X:", "Gompertz "),
+    ("tsfel_x_", ""),
+    ("gompertz_x_", "Gompertz "),
 )
 
 

@@ -1,14 +1,11 @@
 """Training, evaluating, saving and scoring the tree model, over a folder of tables.
 
-The registered jobs use `QUICK_PARAMS` (few, shallow trees), three folds and
-one repeat so that a whole job runs in minutes; `TreeParams()` holds the
-project's full settings and every function takes the parameters, folds and
-repeats as arguments.
+Trees are grown with the project's settings (`TreeParams()`) and judged on five folds,
+five times over.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,13 +25,11 @@ from runtrace.sources.run_table import clean_runs
 from runtrace.streaming import incremental as inc
 
 KEY = DEFAULT_ROLES.key
-QUICK_PARAMS = trees.TreeParams(n_estimators=8, max_depth=3, learning_rate=0.1, subsample=0.8,
-                                colsample_bytree=0.8, min_child_weight=3)
-FOLDS, REPEATS, SEED = 3, 1, 0
+PARAMS = trees.TreeParams()
+FOLDS, REPEATS, SEED = 5, 5, 0
 TOP_K = 15
-SWEEP_CONFIGS = 2
-#: Numbers of trees that a sweep draws from; a thorough one passes (200, 300, 500).
-SWEEP_TREES = (4, 6, 8)
+IMPORTANCE = "feature string, importance double"
+SWEEP_CONFIGS = 10
 
 
 def training_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
@@ -48,12 +43,14 @@ def training_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, li
 
 
 def fit_and_save(spark: SparkSession, matrix: DataFrame, features: list[str], path: str,
-                 params: trees.TreeParams = QUICK_PARAMS, seed: int = SEED,
-                 extra: dict | None = None):
-    labelled = matrix.filter(F.col(trees.TARGET).isNotNull())
-    model, fills = trees.fit(labelled, features, params, seed)
-    trees.save(spark, path, model, fills, features, params, extra)
-    return model, fills
+                 params: trees.TreeParams = PARAMS, seed: int = SEED,
+                 extra: dict | None = None) -> trees.TreeModel:
+    """Fit on all labelled runs and save; the importance of every feature is written
+    to `{path}/importances`."""
+    model = trees.fit(matrix.filter(F.col(trees.TARGET).isNotNull()), features, params, seed)
+    trees.save(spark, path, model, params, extra)
+    spark.createDataFrame(trees.importances(model), IMPORTANCE).write.parquet(f"{path}/importances")
+    return model
 
 
 def _summary_rows(per_fold: DataFrame) -> DataFrame:
@@ -74,7 +71,7 @@ def cross_validate_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fold, tree and mean-baseline metrics on the same folds, with their
     mean and population spread."""
     matrix, features = training_matrix(spark, tables_dir)
-    return _summary_rows(trees.cross_validate(matrix, features, QUICK_PARAMS, FOLDS, REPEATS, SEED))
+    return _summary_rows(trees.cross_validate(matrix, features, PARAMS, FOLDS, REPEATS, SEED))
 
 
 def fit_tree_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +79,7 @@ def fit_tree_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns the cross-validated summary per model and the saved path."""
     matrix, features = training_matrix(spark, tables_dir)
     summary = trees.metric_summary(
-        trees.cross_validate(matrix, features, QUICK_PARAMS, FOLDS, REPEATS, SEED))
+        trees.cross_validate(matrix, features, PARAMS, FOLDS, REPEATS, SEED))
     summary = materialize(summary.select(*[
         finite_or_null(F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in summary.dtypes]))
     cv = {r["model"]: {k: v for k, v in r.asDict().items() if k != "model"}
@@ -95,7 +92,7 @@ def fit_tree_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def oof_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One out-of-fold tree prediction per labelled run with its residual."""
     matrix, features = training_matrix(spark, tables_dir)
-    preds = trees.cv_predictions(matrix, features, QUICK_PARAMS, 5, 1, SEED)
+    preds = trees.cv_predictions(trees.folded_rows(matrix, features, FOLDS, 1, SEED), PARAMS, FOLDS, 1, SEED)
     return preds.select(KEY, "fold", trees.TARGET, "prediction",
                         (F.col(trees.TARGET) - F.col("prediction")).alias("residual"))
 
@@ -113,10 +110,8 @@ def top_features(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFr
     """The k most important features of a tree model fitted on all labelled
     runs, with readable labels; importances over all features sum to 1."""
     matrix, features = training_matrix(spark, tables_dir)
-    model, _ = trees.fit(matrix.filter(F.col(trees.TARGET).isNotNull()), features,
-                         QUICK_PARAMS, SEED)
-    imp = spark.createDataFrame(trees.importances(model, features),
-                                "feature string, importance double")
+    model = trees.fit(matrix.filter(F.col(trees.TARGET).isNotNull()), features, PARAMS, SEED)
+    imp = spark.createDataFrame(trees.importances(model), IMPORTANCE)
     return (imp.orderBy(F.desc("importance"), "feature").limit(k)
             .select("feature", feature_jobs.feature_label(F.col("feature")).alias("label"),
                     "importance"))
@@ -124,58 +119,45 @@ def top_features(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFr
 
 def sample_configs(spark: SparkSession, n: int, seed: int,
                    tree_counts: Sequence[int] = trees.GRID["n_estimators"]) -> list[tuple[int, trees.TreeParams]]:
-    """`n` distinct configurations drawn from the grid in a seeded hash order."""
+    """`n` distinct configurations drawn from the grid in a seeded hash order, numbered from 1."""
     grid = trees.grid_configs(n_estimators=tree_counts)
     if n > len(grid):
         raise ValueError(f"cannot draw {n} configurations from a grid of {len(grid)}")
     table = spark.createDataFrame([(i,) for i in range(len(grid))], "i int")
     picked = (table.withColumn("_h", F.xxhash64(F.lit(seed), "i")).orderBy("_h", "i").limit(n)
               .collect())
-    return [(j, grid[row["i"]]) for j, row in enumerate(picked)]
+    return [(j, grid[row["i"]]) for j, row in enumerate(picked, 1)]
 
 
 def sweep_trees(spark: SparkSession, tables_dir: str, n_configs: int = SWEEP_CONFIGS,
-                seed: int = SEED, tree_counts: Sequence[int] = SWEEP_TREES) -> DataFrame:
-    """Cross-validate sampled configurations, logging each trial as it ends in
-    the layout of the tuning log (so `best_tree_config` and
-    `tree_sweep_summary` read it); select the highest mean R² (the first on
-    ties), refit it and save it.  `reg_lambda` has no MLlib counterpart and is
-    logged as NULL; the sweep id is the seed."""
+                seed: int = SEED, tree_counts: Sequence[int] = trees.GRID["n_estimators"]) -> DataFrame:
+    """Cross-validate sampled configurations on the same folds, logging each trial as it
+    ends in the layout of the tuning log (so `best_tree_config` and `tree_sweep_summary`
+    read it); select the highest mean R² (the first on ties), refit it on all labelled
+    runs and save it with the log.  The sweep id is the seed."""
     matrix, features = training_matrix(spark, tables_dir)
+    rows = trees.folded_rows(matrix, features, FOLDS, REPEATS, seed)
     store = inc.new_store(spark, "tree-sweep")
-    metrics = [f"{tag}_{m}{suffix}" for tag in ("xgb", "baseline")
-               for m in ("rmse", "mae", "mape", "r2") for suffix in ("", "_std")]
-
-    def run_trial(job):
-        run_index, params = job
-        started = time.time()
-        per_fold = materialize(trees.cross_validate(matrix, features, params, FOLDS, REPEATS,
-                                                    seed))
-        summary = trees.metric_summary(per_fold)
-        wide = summary.groupBy().agg(*[
-            F.max(F.when(F.col("model") == m, F.col(f"{s}_{p}"))).alias(f"{tag}_{s}{suffix}")
-            for m, tag in (("trees", "xgb"), ("mean_baseline", "baseline"))
-            for s in ("rmse", "mae", "mape", "r2") for p, suffix in (("mean", ""), ("std", "_std"))])
-        trial = wide.select(
-            F.lit(seed).cast("long").alias("sweep_id"), F.lit(run_index).cast("int").alias("run_index"),
-            F.lit(seed).cast("int").alias("seed"),
-            *[F.lit(getattr(params, k)).cast(t).alias(k) for k, t in (
-                ("n_estimators", "int"), ("max_depth", "int"), ("learning_rate", "double"),
-                ("subsample", "double"), ("colsample_bytree", "double"),
-                ("min_child_weight", "int"))],
-            F.lit(None).cast("double").alias("reg_lambda"), *metrics,
-            F.lit(time.time() - started).alias("runtime_s"))
+    for run_index, params in sample_configs(spark, n_configs, seed, tree_counts):
+        preds = materialize(trees.cv_predictions(rows, params, FOLDS, REPEATS, seed))
+        runtime = preds.groupBy("repeat", "fold").agg(F.first("seconds").alias("s")).agg(F.sum("s")).first()[0]
+        per_fold = trees.fold_metrics(preds)
+        spread = [aggregate(F.when(F.col("model") == model, F.col(m))).alias(f"{tag}_{m}{suffix}")
+                  for model, tag in (("trees", "xgb"), ("mean_baseline", "baseline")) for m in trees.METRICS
+                  for aggregate, suffix in ((F.avg, ""), (F.stddev_pop, "_std"))]
+        settings = [F.lit(v).cast("int" if isinstance(v, int) else "double").alias(k)
+                    for k, v in params.__dict__.items()]
+        trial = per_fold.agg(*spread).select(
+            F.lit(seed).cast("long").alias("sweep_id"), F.lit(run_index).alias("run_index"),
+            F.lit(seed).alias("seed"), *settings, "*", F.lit(runtime).cast("double").alias("runtime_s"))
         inc.write_batch(trial, f"{store}/trials", run_index)
 
-    # Configurations are independent: their Spark jobs run side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(run_trial, sample_configs(spark, n_configs, seed, tree_counts)))
     log = inc.read_batches(spark, f"{store}/trials")
     best = log.filter(F.col("xgb_r2").isNotNull()).orderBy(F.desc("xgb_r2"), "run_index").first()
     if best is not None:
-        params = trees.TreeParams(**{k: best[k] for k in trees.TreeParams().__dict__})
+        params = trees.TreeParams(**{k: best[k] for k in PARAMS.__dict__})
         fit_and_save(spark, matrix, features, f"{store}/model", params, seed,
-                     extra={"selected_run_index": best["run_index"]})
+                     extra={"selected_run_index": best["run_index"], "cv_r2": best["xgb_r2"]})
     return log
 
 
@@ -184,8 +166,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     scoring interface and score every run with the saved and loaded copies."""
     matrix, features = training_matrix(spark, tables_dir)
     path = inc.new_store(spark, "tree-model")
-    model, fills = fit_and_save(spark, matrix, features, path)
-    before = trees.score(model, fills, matrix.drop(trees.TARGET), features)
+    model = fit_and_save(spark, matrix, features, path)
+    before = trees.score(model, matrix.drop(trees.TARGET))
     after = bundle.load_predictor(spark, path).predict(matrix)
     base_path = inc.new_store(spark, "baseline-model")
     mean = observed_targets(spark, tables_dir).agg(F.avg("y_titer")).first()[0]
@@ -205,9 +187,10 @@ def _model_inputs(predictor: bundle.Predictor, cleaned) -> DataFrame:
     return cleaned.rows if predictor.model_type == "sequence" else feature_jobs.feature_table(cleaned)
 
 
-def score_runs(spark: SparkSession, rows_raw: DataFrame, predictor: bundle.Predictor
-               ) -> tuple[DataFrame, DataFrame]:
-    """Score every run of a raw run table with any loaded model.
+def score_runs(spark: SparkSession, rows_raw: DataFrame, predictor: bundle.Predictor,
+               inputs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Score every run of a raw run table with any loaded model, from `inputs` where the
+    model's inputs for these runs exist already.
 
     Returns the predictions file rows (row_id over run ids in binary order, last time,
     prediction) and the runs without one: those without any finite time
@@ -215,7 +198,7 @@ def score_runs(spark: SparkSession, rows_raw: DataFrame, predictor: bundle.Predi
     (`series_incomplete`).  Missing measurements keep no run from the other models.
     """
     cleaned = clean_runs(rows_raw, persist=True)
-    pred = predictor.predict(_model_inputs(predictor, cleaned))
+    pred = predictor.predict(_model_inputs(predictor, cleaned) if inputs is None else inputs)
     last = cleaned.rows.groupBy(KEY).agg(F.max(DEFAULT_ROLES.time).alias(DEFAULT_ROLES.time))
     scored = materialize(last.join(pred, KEY, "left"))
     out = global_order_index(
@@ -229,7 +212,7 @@ def score_runs(spark: SparkSession, rows_raw: DataFrame, predictor: bundle.Predi
 
 
 def batch_score_runs(spark: SparkSession, tables_dir: str,
-                     params: trees.TreeParams = QUICK_PARAMS) -> DataFrame:
+                     params: trees.TreeParams = PARAMS) -> DataFrame:
     """Predictions of every run of run_obs, scored with a saved tree model.
 
     The predictions file and the rejected runs are written beside the model.
@@ -238,7 +221,7 @@ def batch_score_runs(spark: SparkSession, tables_dir: str,
     path = inc.new_store(spark, "tree-model")
     fit_and_save(spark, matrix, features, path, params)
     pred, rejects = score_runs(spark, read_table(spark, tables_dir, "run_obs"),
-                               bundle.load_predictor(spark, path))
+                               bundle.load_predictor(spark, path), matrix)
     write_prediction_file(pred, f"{path}/predictions")
     rejects.write.parquet(f"{path}/rejects")
     return pred

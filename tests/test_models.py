@@ -12,7 +12,7 @@ def matrix(spark, sf001):
 
 def test_trees_beat_the_mean_baseline(matrix):
     m, features = matrix
-    per_fold = trees.cross_validate(m, features, mj.QUICK_PARAMS, 3, 1, 0)
+    per_fold = trees.cross_validate(m, features, mj.PARAMS, 3, 1, 0)
     s = {r["model"]: r for r in trees.metric_summary(per_fold).collect()}
     assert s["trees"]["n_folds"] == 3
     assert s["trees"]["r2_mean"] > s["mean_baseline"]["r2_mean"] + 0.1
@@ -21,9 +21,9 @@ def test_trees_beat_the_mean_baseline(matrix):
 def test_saved_model_scores_the_same_after_loading(spark, matrix, tmp_path):
     m, features = matrix
     path = str(tmp_path / "model")
-    model, fills = mj.fit_and_save(spark, m, features, path)
+    model = mj.fit_and_save(spark, m, features, path)
     before = {r["exp_id"]: r["prediction"] for r in
-              trees.score(model, fills, m.drop("y_titer"), features).collect()}
+              trees.score(model, m.drop("y_titer")).collect()}
     p = bundle.load_predictor(spark, path)
     assert p.model_type == "trees" and p.features == features
     after = {r["exp_id"]: r["prediction"] for r in p.predict(m).collect()}
@@ -52,8 +52,8 @@ def test_loading_fails_on_missing_unknown_or_corrupt(spark, tmp_path):
 
 def test_importances_sum_to_one(spark, matrix):
     m, features = matrix
-    model, _ = trees.fit(m.filter(F.col("y_titer").isNotNull()), features, mj.QUICK_PARAMS)
-    imp = trees.importances(model, features)
+    model = trees.fit(m.filter(F.col("y_titer").isNotNull()), features, mj.PARAMS)
+    imp = trees.importances(model)
     assert sum(v for _, v in imp) == pytest.approx(1.0)
 
 
@@ -81,12 +81,12 @@ def test_batch_scoring_with_the_baseline(spark, small_dir, tmp_path):
 
 def test_sweep_log_has_the_tuning_log_layout(spark, small_dir):
     from runtrace.operators import training_logs
-    log = mj.sweep_trees(spark, small_dir, n_configs=2, seed=3)
+    log = mj.sweep_trees(spark, small_dir, n_configs=2, seed=3, tree_counts=(20, 30))
     layout = spark.read.parquet(f"{small_dir}/tree_trials.parquet")
     assert log.columns == layout.columns
     assert [f.dataType for f in log.schema] == [f.dataType for f in layout.schema]
     assert log.count() == 2
-    drawn = {j: p.n_estimators for j, p in mj.sample_configs(spark, 2, 3, mj.SWEEP_TREES)}
+    drawn = {j: p.n_estimators for j, p in mj.sample_configs(spark, 2, 3, (20, 30))}
     assert {r["run_index"]: r["n_estimators"] for r in log.collect()} == drawn
     best = training_logs.best_tree_config(log).collect()
     assert len(best) == 1 and best[0]["xgb_r2"] == max(r["xgb_r2"] for r in log.collect())
