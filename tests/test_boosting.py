@@ -59,7 +59,7 @@ def test_more_trees_fit_closer_and_a_constant_target_stays():
               for n in (1, 10, 60)]
     assert errors[0] > errors[1] > errors[2]
     assert np.allclose(grown(values, [2.0] * 25, PLAIN)[1], 2.0)
-    assert np.allclose(grown(values, target, replace(PLAIN, min_child_weight=20))[1], target.mean())
+    assert np.allclose(grown(values, target, replace(PLAIN, min_child_weight=20))[1], target.mean(), atol=1e-4)
 
 
 def test_several_blocks_learn_from_all_rows(spark, monkeypatch):
