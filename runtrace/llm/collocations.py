@@ -6,7 +6,7 @@ over their columns then sums them to ever shorter prefixes, which gives the coun
 every phrase and word without an n-gram listing for each length.
 
 Most windows hold rare words or phrases.  A first pass therefore counts all phrases in a
-hash table with about one entry per word of the corpus, and windows end where they get too
+hash table with at least one entry per word of the corpus, and windows end where they get too
 rare, so that few different windows remain.  Phrases share table entries, which can only
 keep a window longer: counts of frequent phrases are exact at every table size.  The table
 is added up in slices and reaches the tasks as one bit an entry, 128 MB at most.
@@ -52,7 +52,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     pieces = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"),
                          F.explode(F.split(F.col(f"`{text}`"), BREAKS)).alias("piece")).filter("piece <> ''")
     letters = docs.agg(F.sum(F.length(F.col(f"`{text}`")))).first()[0] or 0
-    bits = min(max(round(math.log2(letters / 6 + 1)), LEAST_BITS), MOST_BITS)
+    bits = min(max(math.ceil(math.log2(letters / 6 + 1)), LEAST_BITS), MOST_BITS)
     counts = phrase_counts(pieces, frequent_entries(pieces, bits, longest, least), longest, least)
     return _ranked(_scored(counts, longest), counts, longest, absorbed, top)
 
@@ -104,12 +104,15 @@ def phrase_counts(pieces: DataFrame, frequent: np.ndarray, longest: int, least:
                 kept = kept & whole & (shared.value[entry >> 3] >> (7 - (entry & 7)) & 1).astype(bool)
                 columns[names[i]] = np.where(kept, _ahead(words.codes, i), -1)
             windows = pa.table(columns).group_by(list(columns)).aggregate([([], "count_all")])
-            found = {"lang": words.lang_names.take(windows["lang"])} | {
-                n: words.spelling(windows[n]) for n in names} | {"n": windows["count_all"]}
+            spelled = pc.binary_join_element_wise(*[words.spelling(windows[n]) for n in names], " ")
+            found = {"lang": words.lang_names.take(windows["lang"]), "window": spelled, "n": windows["count_all"]}
             yield from pa.table(found).combine_chunks().to_batches(1 << 16)
 
-    windows = pieces.mapInArrow(count, "lang string, " + "".join(f"{n} string, " for n in names) + "n long")
-    longest_only = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    # Windows travel as one text, which takes less room than a column per word.
+    windows = pieces.mapInArrow(count, "lang string, window string, n long")
+    longest_only = windows.groupBy("lang", "window").agg(F.sum("n").alias("n")).withColumn(
+        "words", F.split("window", " ")).select("lang", "n", *[F.get("words", F.lit(i)).alias(n)
+                                                               for i, n in enumerate(names)])
     level = F.lit(longest) - F.bit_count(F.grouping_id())
     summed = (longest_only.rollup("lang", *names).agg(F.sum("n").alias("count"), level.alias("size"))
               .filter("size >= 0"))
