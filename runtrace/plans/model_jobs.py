@@ -231,8 +231,11 @@ def request_scorer(predictor: bundle.Predictor):
     """A scorer for the request stream: responses for accepted messages,
     computing each request's features apart (keyed by message id)."""
     def score(accepted: DataFrame, rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn(KEY, F.col("msg_id").cast("string")).drop("msg_id")
-        inputs = _model_inputs(predictor, clean_runs(keyed, persist=True))
+        if predictor.model_type == "mean_baseline":  # needs no measurements
+            inputs = accepted.select(F.col("msg_id").cast("string").alias(KEY))
+        else:
+            keyed = rows.withColumn(KEY, F.col("msg_id").cast("string")).drop("msg_id")
+            inputs = _model_inputs(predictor, clean_runs(keyed, persist=True))
         pred = predictor.predict(inputs).select(F.col(KEY).cast("long").alias("msg_id"),
                                                "prediction")
         return accepted.join(pred, "msg_id").select(
@@ -253,7 +256,21 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     inc.run_to_completion(inc.start_request_stream(
         spark, table_path(tables_dir, "score_requests"), store, rq.expected_variables(columns),
         columns, scorer=request_scorer(predictor)))
-    return inc.read_batches(spark, f"{store}/responses")
+    return inc.first_answers(spark, store, "responses")
+
+
+def request_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses of the saved mean-titer model to score_requests read as a stream: one for
+    every accepted message, with the experiment id as sent."""
+    path, store = inc.new_store(spark, "baseline-model"), inc.new_store(spark, "request-responses")
+    columns = read_table(spark, tables_dir, "run_obs").columns
+    expected = rq.expected_variables(columns)
+    mean = observed_targets(spark, tables_dir).agg(F.avg("y_titer")).first()[0]
+    bundle.save_mean_baseline(spark, path, mean, expected)
+    inc.run_to_completion(inc.start_request_stream(
+        spark, table_path(tables_dir, "score_requests"), store, expected, columns,
+        scorer=request_scorer(bundle.load_predictor(spark, path))))
+    return inc.first_answers(spark, store, "responses")
 
 
 

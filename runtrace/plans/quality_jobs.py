@@ -57,15 +57,46 @@ def run_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       titers(spark, tables_dir))
 
 
+def reconcile_run_ids(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per run id without regard to case and outer white space: its spellings, its rows and
+    titers under all of them, and how many rows gain a titer that way.
+
+    Writes both tables with `run_id` in place of `exp_id` to `{out}/run_obs` and
+    `{out}/run_titers`, and ids with several titer rows to `{out}/several_titers`; `out` is by
+    default a new folder in the session's shared one.
+    """
+    out = out or new_store(spark, "reconciled-ids")
+    obs, assays = read_table(spark, tables_dir, "run_obs"), read_table(spark, tables_dir, "run_titers")
+    for name, table in (("run_obs", obs), ("run_titers", assays)):
+        (table.withColumn("exp_id", titer_ops.run_id("exp_id")).withColumnRenamed("exp_id", "run_id")
+         .write.parquet(f"{out}/{name}"))
+    report = titer_ops.reconciled_ids(obs, assays)
+    report.filter("n_titers > 1").write.parquet(f"{out}/several_titers")
+    return report
+
+
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs, rows, run lengths and target range of the cleaned data set."""
     raw = read_table(spark, tables_dir, "run_obs")
     rows = runs(spark, tables_dir).rows
-    return quality.dataset_profile(rows, load_titers(spark, tables_dir),
+    return quality.dataset_profile(rows, titer_ops.valid_targets(titers(spark, tables_dir)),
                                    raw.select(DEFAULT_ROLES.key).distinct())
 
 
 # Plain SQL restating the jobs above, used by the tests.
+_RUN_ID = """translate(regexp_replace(exp_id, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'),
+  'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+RECONCILE_RUN_IDS_SQL = f"""WITH o AS (SELECT {_RUN_ID} AS run_id, exp_id FROM (SELECT DISTINCT * FROM run_obs)),
+t AS (SELECT {_RUN_ID} AS run_id, exp_id, y_titer FROM run_titers),
+n AS (SELECT run_id, count(*) AS n_titers, any_value(exp_id) AS titer_id,
+        CASE WHEN count(*) = 1 AND bool_and(isfinite(y_titer) AND y_titer > 0) THEN any_value(y_titer) END AS y_titer
+      FROM t GROUP BY run_id),
+s AS (SELECT run_id, list(exp_id ORDER BY exp_id) AS spellings
+      FROM (SELECT run_id, exp_id FROM o UNION SELECT run_id, exp_id FROM t) GROUP BY run_id)
+SELECT o.run_id, any_value(s.spellings) AS spellings, count(*) AS n_rows,
+  coalesce(any_value(n.n_titers), 0) AS n_titers, any_value(n.y_titer) AS y_titer,
+  count(*) FILTER (WHERE n.y_titer IS NOT NULL AND o.exp_id <> n.titer_id) AS n_rows_gained
+FROM o JOIN s USING (run_id) LEFT JOIN n USING (run_id) GROUP BY o.run_id"""
 _VALID = "y_titer IS NOT NULL AND isfinite(y_titer) AND y_titer > 0"
 LOAD_TITERS_SQL = f"WITH {sql_text.valid_titer_cte()} SELECT exp_id, y_titer FROM titer"
 DUPLICATE_TARGETS_SQL = """SELECT exp_id, count(*) AS n_rows,

@@ -29,7 +29,7 @@ def validate_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     inc.run_to_completion(inc.start_request_stream(
         spark, table_path(tables_dir, "score_requests"), store,
         rq.expected_variables(columns), columns))
-    return inc.read_batches(spark, f"{store}/results")
+    return inc.first_answers(spark, store, "results").drop("received_at")
 
 
 def upsert_run_features(spark: SparkSession, tables_dir: str) -> DataFrame:

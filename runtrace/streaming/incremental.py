@@ -127,21 +127,25 @@ def start_request_stream(spark: SparkSession, source: str, store: str,
                          expected: Sequence[str] | None, run_columns: Sequence[str],
                          files_per_trigger: int | None = None, available_now: bool = True,
                          scorer=None) -> StreamingQuery:
-    """Validate arriving scoring messages.  Each message id is handled once
-    (redeliveries are dropped by the stream's state).  Writes
-    `{store}/results` (msg_id, valid, reason, n_timepoints), `{store}/rejects`
-    and `{store}/run_rows` (requests_to_runs of accepted messages); with
-    `scorer`, a function from run rows to responses, also `{store}/responses`.
+    """Validate arriving scoring messages.
+
+    Every micro-batch answers the earliest copy of each message it holds and writes
+    `{store}/results` (msg_id, received_at, valid, reason, n_timepoints), `{store}/rejects`
+    and `{store}/run_rows` (requests_to_runs of accepted messages); with `scorer`, a
+    function from accepted messages and their run rows to responses, also
+    `{store}/responses`.  `first_answers` reads these tables by the earliest copy over all
+    batches, so a message delivered again, in whatever batch, changes no answer unless the
+    copy is the earlier one, and the stream needs to remember no ids.
     Fails before consuming anything when the expected variables are unknown."""
     if not expected:
         raise ValueError("the model's expected variables are not available")
     expected = list(expected)
-    messages = read_stream(spark, source, files_per_trigger).dropDuplicates(["msg_id"])
+    messages = read_stream(spark, source, files_per_trigger)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        checked = rq.validate(rq.parse_requests(df), expected).persist()
+        checked = rq.validate(rq.parsed_first_deliveries(df), expected).persist()
         try:
-            write_batch(checked.select("msg_id", "valid", "reason", "n_timepoints"),
+            write_batch(checked.select("msg_id", "received_at", "valid", "reason", "n_timepoints"),
                         f"{store}/results", batch_id)
             write_batch(checked.filter(~F.col("valid")).select("msg_id", "received_at", "reason"),
                         f"{store}/rejects", batch_id)
@@ -159,6 +163,13 @@ def start_request_stream(spark: SparkSession, source: str, store: str,
     return writer.start()
 
 
+def first_answers(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """The rows of `{store}/{table}` that belong to each message's earliest copy."""
+    first = (spark.read.parquet(f"{store}/results").groupBy("msg_id")
+             .agg(F.min(F.struct("received_at", BATCH))[BATCH].alias(BATCH)))
+    return spark.read.parquet(f"{store}/{table}").join(first, ["msg_id", BATCH], "left_semi").drop(BATCH)
+
+
 # ---------------------------------------------------------------- feature upserts
 def upsert_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int,
                  roles: RunRoles = DEFAULT_ROLES) -> None:

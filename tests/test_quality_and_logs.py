@@ -4,6 +4,7 @@ import pytest
 
 from runtrace.plans import log_jobs as lj
 from runtrace.plans import quality_jobs as qj
+from runtrace.sources import titers
 from tests.compare import assert_same
 
 CASES = [
@@ -14,6 +15,7 @@ CASES = [
     (qj, "static_conflicts", qj.STATIC_CONFLICTS_SQL, ["exp_id", "column"]),
     (qj, "duplicate_sample_times", qj.DUPLICATE_SAMPLE_TIMES_SQL, ["exp_id", "time_day"]),
     (qj, "run_quality_report", qj.RUN_QUALITY_REPORT_SQL, "exp_id"),
+    (qj, "reconcile_run_ids", qj.RECONCILE_RUN_IDS_SQL, "run_id"),
     (qj, "dataset_profile", qj.DATASET_PROFILE_SQL, []),
     (lj, "best_checkpoint", lj.BEST_CHECKPOINT_SQL, ["trial_id", "seed"]),
     (lj, "learning_curve_bands", lj.LEARNING_CURVE_BANDS_SQL, ["trial_id", "epoch"]),
@@ -56,3 +58,14 @@ def test_titer_reports_and_json_lines_are_written(spark, odd_dir, tmp_path):
     report = lj.trial_report_json(spark, odd_dir, str(tmp_path / "trials"))
     lines = [r["value"] for r in spark.read.text(str(tmp_path / "trials")).collect()]
     assert sorted(lines) == sorted(r["json"] for r in report.collect())
+
+
+def test_spellings_of_a_run_come_together(spark):
+    # Rows made up for the test.
+    obs = spark.createDataFrame([(i, "AB-1") for i in range(9)] + [(9, "ab-1 "), (9, "ab-1 "), (10, "é x"), (11, "b")],
+                                "row_id long, exp_id string")
+    assays = spark.createDataFrame([("AB-1", 500.0), ("B", 1.0), ("\tb", 1.0), ("never", 3.0), ("É X", 2.0)],
+                                   "exp_id string, y_titer double")
+    got = {r.run_id: tuple(r)[1:] for r in titers.reconciled_ids(obs, assays).collect()}
+    assert got == {"AB-1": (["AB-1", "ab-1 "], 10, 1, 500.0, 1), "é X": (["é x"], 1, 0, None, 0),
+                   "B": (["\tb", "B", "b"], 1, 2, None, 0)}

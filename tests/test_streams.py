@@ -1,10 +1,12 @@
+import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-
-from runtrace.plans import request_jobs, run_reports
+from runtrace.models import bundle
+from runtrace.plans import model_jobs, request_jobs, run_reports
 from runtrace.operators import requests as rq
 from runtrace.plans import stream_jobs as sj
 from runtrace.streaming import incremental as inc
@@ -59,9 +61,9 @@ def test_request_stream_matches_batch_after_restart(spark, odd_dir, tmp_path):
     inc.run_to_completion(inc.start_request_stream(spark, source, store, expected, columns, 1))
     _move_files(parts[1:], source)
     inc.run_to_completion(inc.start_request_stream(spark, source, store, expected, columns, 1))
-    got = inc.read_batches(spark, f"{store}/results")
+    got = inc.first_answers(spark, store, "results")
     _same(got, request_jobs.validate_requests(spark, odd_dir), "msg_id")
-    rows = inc.read_batches(spark, f"{store}/run_rows")
+    rows = inc.first_answers(spark, store, "run_rows")
     _same(rows, request_jobs.requests_to_runs(spark, odd_dir), ["msg_id", "time_day"])
     with pytest.raises(ValueError):
         inc.start_request_stream(spark, source, str(tmp_path / "other"), [], columns)
@@ -85,3 +87,33 @@ def test_registered_stream_jobs(spark, small_dir):
           run_reports.static_features(spark, small_dir), "exp_id")
     assert sj.validate_request_stream(spark, small_dir).count() == \
         request_jobs.validate_requests(spark, small_dir).count()
+
+
+def test_earliest_copy_answers_in_any_split(spark, tmp_path):
+    # Messages made up for the test: copies of one id that differ, one of them invalid.
+    def body(times, name):
+        values = {"Z:Stir": [1], "W:pH": [7] * times, "X:VCD": [2] * times}
+        return json.dumps({"timestamps": list(range(times)), "values": values, "experiment_id": name})
+
+    at = [dt.datetime(2026, 3, d) for d in range(1, 6)]
+    rows = [(1, at[2], body(3, "later")), (1, at[0], body(1, "First ")), (2, at[1], "{}"), (2, at[3], body(2, "x")),
+            (3, at[4], body(4, "")), (3, at[4], body(4, "")), (1, at[3], "no JSON")]
+    columns = ["row_id", "exp_id", "time_day", "z_stir", "w_ph", "x_vcd"]
+    bundle.save_mean_baseline(spark, str(tmp_path / "model"), 5.0)
+    scorer = model_jobs.request_scorer(bundle.load_predictor(spark, str(tmp_path / "model")))
+    for i, order in enumerate([[rows], [rows[:1], rows[1:4], rows[4:]], [[r] for r in rows[::-1]]]):
+        source, store = str(tmp_path / f"source{i}"), str(tmp_path / f"store{i}")
+        for part in order:  # each part arrives after a stop and is read by a new stream
+            frame = spark.createDataFrame(part, "msg_id long, received_at timestamp, body string")
+            frame.coalesce(1).write.mode("append").parquet(source)
+            inc.run_to_completion(inc.start_request_stream(
+                spark, source, store, rq.expected_variables(columns), columns, scorer=scorer))
+        got = inc.first_answers(spark, store, "responses").orderBy("msg_id").collect()
+        assert [(r.msg_id, r.prediction, r.n_timepoints, r.experiment_id) for r in got] == [
+            (1, 5.0, 1, "First "), (3, 5.0, 4, "")]
+        assert [r.msg_id for r in inc.first_answers(spark, store, "rejects").collect()] == [2]
+
+
+def test_registered_responses_cover_all_accepted_messages(spark, small_dir):
+    got = model_jobs.request_responses(spark, small_dir)
+    _same(got.drop("model_type"), request_jobs.score_requests_with_baseline(spark, small_dir).drop("model_type"), "msg_id")
