@@ -286,16 +286,27 @@ def _ready_tables(spark: SparkSession, tables_dir: str):
     return r.rows, observed_targets(spark, tables_dir)
 
 
-def train_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the sequence model with a holdout and train-only scaling, save it,
-    and return its checkpoint history (best epoch flagged)."""
+def train_sequence_model(spark: SparkSession, tables_dir: str,
+                         params: sequence_model.SequenceParams = SEQ_PARAMS,
+                         refit_all: bool = False) -> DataFrame:
+    """Train the sequence model with a holdout and train-only scaling, save it (with
+    `refit_all`, trained anew on all runs for as many epochs as were best), and return its
+    checkpoint history with the best epoch flagged, also written beside the model."""
     rows, targets = _ready_tables(spark, tables_dir)
-    trained = sequence_model.train(rows, targets, SEQ_PARAMS, SEED)
+    trained = sequence_model.train(rows, targets, params, SEED, refit_all)
     path = inc.new_store(spark, "sequence-model")
     sequence_model.save(spark, path, trained)
     hist = sequence_model.history_frame(spark, trained["history"], trial_id=0, seed=SEED)
-    return hist.withColumn("best", F.col("epoch") == F.lit(trained["best_epoch"])).withColumn(
+    hist = hist.withColumn("best", F.col("epoch") == F.lit(trained["best_epoch"])).withColumn(
         "model_path", F.lit(path))
+    hist.write.parquet(f"{path}/history")
+    return hist
+
+
+def refitted_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checkpoint history of a sequence model with the project's settings (200 epochs),
+    which is then refitted on all runs for use."""
+    return train_sequence_model(spark, tables_dir, sequence_model.SequenceParams(), refit_all=True)
 
 
 def predict_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
