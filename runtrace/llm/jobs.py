@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 import numpy as np
@@ -37,9 +38,13 @@ def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with personal data replaced by pseudonyms of the same form."""
+    """Every document with personal data replaced by pseudonyms of the same form.
+
+    Without a secret in `PSEUDONYM_SECRET` a random one is drawn, which links equal values
+    in this result only.
+    """
     return pseudonyms.pseudonymise(_table(spark, tables_dir, "documents"),
-                                   os.environ.get(SECRET_VARIABLE, "unset"))
+                                   os.environ.get(SECRET_VARIABLE) or secrets.token_hex(32))
 
 
 def proportional_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
