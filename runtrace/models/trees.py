@@ -122,14 +122,15 @@ def _grown(rows: DataFrame, params: TreeParams, models: list[tuple[int, int]], s
             return
         table = pa.Table.from_batches(own).sort_by("draw")
         bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(len(table), -1)
-        target, draw = np.log1p(table[TARGET].to_numpy()), table["draw"].to_numpy().view(np.uint64)
+        target, draw = np.log1p(table[TARGET].to_numpy().astype(float)), table["draw"].to_numpy().view(np.uint64)
         folds = np.array(table["folds"].to_pylist()).reshape(len(table), -1)
         for repeat, fold in models[table["group"][0].as_py()::groups]:
-            known = np.ones(len(table), bool) if fold < 0 else folds[:, repeat] != fold
+            held_out = np.zeros(len(table), bool) if fold < 0 else folds[:, repeat] == fold
+            known = ~held_out & np.isfinite(target)
             started = time.perf_counter()
             if known.any():
                 forest, value = boosting.grow(bins, target, known, draw, params, seed + repeat)
-                yield output(table, repeat, fold, ~known, forest, value, time.perf_counter() - started)
+                yield output(table, repeat, fold, held_out, forest, value, time.perf_counter() - started)
 
     return dealt.repartitionById(groups * blocks, task.cast("int")).mapInArrow(grow, schema)
 
@@ -175,7 +176,8 @@ def cv_predictions(rows: DataFrame, params: TreeParams, folds: int = 5, repeats:
                    seed: int = 0) -> DataFrame:
     """Out-of-fold predictions over `training_rows` with an assignment to folds: one row per
     run and repeat with its fold, target, `prediction`, the `baseline` (mean titer of the
-    other folds) and the `seconds` that the fold's model took."""
+    other folds) and the `seconds` that the fold's model took.  Runs without a target are
+    predicted too, but nothing is learned from them."""
     def held_out(table, repeat, fold, held_out, forest, value, seconds):
         n = int(held_out.sum())
         return pa.record_batch({
