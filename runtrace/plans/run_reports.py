@@ -7,8 +7,9 @@ session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runtrace.operators import balances, integrals
+from runtrace.operators import balances, gaps, integrals, sequences
 from runtrace.plans import sql_text
 from runtrace.plans.tables import runs, titers
 from runtrace.roles import DEFAULT_ROLES
@@ -28,6 +29,22 @@ def clean_run_table(spark: SparkSession, tables_dir: str, out: str | None = None
     return spark.read.parquet(f"{out}/rows")
 
 
+def fill_run_gaps(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The cleaned run table with missing control and state readings filled within each run,
+    and `n_filled`, the cells filled per row.  Written to `{out}/rows` in the order of runs
+    and samples; `{out}/usable_runs` tells how many runs with a valid titer the sequence
+    model can use before and after."""
+    out = out or new_store(spark, "filled-runs")
+    r = runs(spark, tables_dir, fill_statics=True, persist=True)
+    write_clean_run_table(gaps.fill_gaps(r).select(*r.columns, gaps.N_FILLED, "pos"), f"{out}/rows")
+    filled = spark.read.parquet(f"{out}/rows").drop("pos")
+    targets = valid_targets(titers(spark, tables_dir))
+    before, after = (sequences.model_ready(rows, targets, r.roles)[1].agg(F.count("*").alias(name))
+                     for rows, name in ((r.rows, "before"), (filled, "after")))
+    write_run_report(before.crossJoin(after), f"{out}/usable_runs")
+    return filled
+
+
 def static_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: design scalars (first non-NULL value in time order), observed
     duration (largest time) and number of samples."""
@@ -83,9 +100,6 @@ def write_clean_run_table(table: DataFrame, path: str) -> None:
      .write.parquet(path))
 
 
-
-
-
 # Plain SQL restating the jobs above, used by the tests.
 RUN_BALANCE_REPORT_SQL = sql_text.balance_sql(with_meta=True, with_target=True)
 SUBSTRATE_BALANCE_SQL = sql_text.balance_sql(with_meta=False, with_target=False,
@@ -112,3 +126,25 @@ SELECT row_id, exp_id, time_day,
            f"UNBOUNDED FOLLOWING)) AS {z}" for z in sql_text.STATICS)},
        {", ".join(sql_text.CHANNELS)}, CAST(pos AS INTEGER) AS pos
 FROM clean"""
+
+
+def _filled_sql(c: str) -> str:
+    """A control or state with its gaps filled, from the cleaned rows `c` with windows over them."""
+    time = f"CASE WHEN {c} IS NOT NULL THEN time_day END"
+    past, following = f"last_value({c} IGNORE NULLS) OVER past", f"first_value({c} IGNORE NULLS) OVER next"
+    if c in sql_text.CONTROLS:
+        return f"coalesce({past}, {following})"
+    t0, t1 = f"last_value({time} IGNORE NULLS) OVER past", f"first_value({time} IGNORE NULLS) OVER next"
+    return f"""CASE WHEN {c} IS NOT NULL THEN {c} WHEN {t0} IS NULL THEN {following}
+         WHEN {t1} IS NULL OR {t1} = {t0} THEN {past}
+         ELSE {past} + ({following} - {past}) * (time_day - {t0}) / ({t1} - {t0}) END"""
+
+
+FILL_RUN_GAPS_SQL = f"""WITH clean AS ({CLEAN_RUN_TABLE_SQL}),
+filled AS (SELECT row_id, exp_id, time_day, {", ".join(sql_text.STATICS)},
+    {", ".join(f"{_filled_sql(c)} AS {c}" for c in sql_text.CHANNELS)},
+    {" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in sql_text.CHANNELS)} AS gaps
+  FROM clean WINDOW past AS (PARTITION BY exp_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    next AS (PARTITION BY exp_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT * EXCLUDE (gaps), CAST(gaps - ({" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in sql_text.CHANNELS)})
+  AS INTEGER) AS n_filled FROM filled"""

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from runtrace.operators import balances, integrals
+from runtrace.operators import balances, gaps, integrals
 from runtrace.plans import run_reports as rr
 from runtrace.sources.run_table import clean_runs
 from tests.compare import assert_same
@@ -31,3 +31,10 @@ def test_balances_with_tiny_chunks(spark, odd_dir):
     assert_same(got, rr.SUBSTRATE_BALANCE_SQL, odd_dir, "exp_id")
     got = integrals.run_auc(r.rows, r.chunk_rows)
     assert_same(got, rr.RUN_AUC_SQL, odd_dir, ["exp_id", "channel"])
+
+
+def test_gaps_with_tiny_chunks(spark, odd_dir):
+    raw = spark.read.parquet(os.path.join(odd_dir, "run_obs.parquet"))
+    r = clean_runs(raw, chunk_rows=3, persist=True)
+    got = gaps.fill_gaps(r).select(*r.columns, gaps.N_FILLED)
+    assert_same(got, rr.FILL_RUN_GAPS_SQL, odd_dir, "row_id")

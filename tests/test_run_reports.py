@@ -11,6 +11,7 @@ CASES = [
     ("static_features", rr.STATIC_FEATURES_SQL, "exp_id"),
     ("run_auc", rr.RUN_AUC_SQL, ["exp_id", "channel"]),
     ("clean_run_table", rr.CLEAN_RUN_TABLE_SQL, "row_id"),
+    ("fill_run_gaps", rr.FILL_RUN_GAPS_SQL, "row_id"),
 ]
 
 
@@ -55,3 +56,14 @@ def test_run_table_without_a_needed_column_fails_before_writing(spark, odd_dir,
 def test_balance_report_is_written(spark, small_dir, tmp_path):
     got = rr.run_balance_report(spark, small_dir, str(tmp_path / "report"))
     assert got.count() == spark.read.parquet(str(tmp_path / "report")).count() > 0
+
+
+def test_filled_runs_are_usable_and_stay_as_they_are(spark, small_dir, tmp_path):
+    first = rr.fill_run_gaps(spark, small_dir, str(tmp_path / "first"))
+    usable = spark.read.parquet(str(tmp_path / "first" / "usable_runs")).first()
+    assert usable["after"] > usable["before"] > 0
+    first.drop("n_filled").write.parquet(str(tmp_path / "run_obs.parquet"))
+    spark.read.parquet(f"{small_dir}/run_titers.parquet").write.parquet(str(tmp_path / "run_titers.parquet"))
+    again = rr.fill_run_gaps(spark, str(tmp_path), str(tmp_path / "second"))
+    assert again.filter("n_filled > 0").count() == 0
+    assert again.drop("n_filled").exceptAll(first.drop("n_filled")).count() == 0
