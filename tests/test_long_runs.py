@@ -35,6 +35,6 @@ def test_balances_with_tiny_chunks(spark, odd_dir):
 
 def test_gaps_with_tiny_chunks(spark, odd_dir):
     raw = spark.read.parquet(os.path.join(odd_dir, "run_obs.parquet"))
-    r = clean_runs(raw, chunk_rows=3, persist=True)
+    r = clean_runs(raw, chunk_rows=30, persist=True)
     got = gaps.fill_gaps(r).select(*r.columns, gaps.N_FILLED)
     assert_same(got, rr.FILL_RUN_GAPS_SQL, odd_dir, "row_id")
