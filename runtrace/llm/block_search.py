@@ -74,7 +74,9 @@ def best_matches(queries: DataFrame, rows: DataFrame, kernel: Kernel, k: int, sc
                     [pa.array(query_ids[at]), pa.array(ids[found]), pa.array(scores)],
                     ["query_id", "vec_id", "score"])
 
-    found = (asked.join(packed, ["cell", "block"]).select("queries", "rows")
+    # Queries are copied to every block here: far too much to broadcast, though Spark takes
+    # it for as little as the queries before they were copied.
+    found = (asked.join(packed.hint("merge"), ["cell", "block"]).select("queries", "rows")
              .mapInArrow(search, f"query_id long, vec_id long, score {score_type}"))
     order: Column = F.desc("score") if descending else F.asc("score")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id"))

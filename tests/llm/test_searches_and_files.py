@@ -31,6 +31,13 @@ def test_largest_products_equal_brute_force(spark):
     assert topk_search.largest_products(table.limit(0), F.col("id") % 50 == 0).count() == 0
 
 
+def test_copied_queries_are_not_broadcast(spark):
+    _, table = vectors(spark, 700)
+    plan = topk_search.largest_products(table, F.col("id") % 50 == 0)._jdf.queryExecution()
+    assert plan.toRdd().count() == 14 * 5
+    assert "BroadcastHashJoin" not in plan.executedPlan().toString()
+
+
 def test_nearest_rows_are_mostly_found(spark):
     values, table = vectors(spark, 3000)
     got = {}
