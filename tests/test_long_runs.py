@@ -12,6 +12,7 @@ from runtrace.operators import balances, gaps, integrals
 from runtrace.plans import run_reports as rr
 from runtrace.sources.run_table import clean_runs
 from tests.compare import assert_same
+from tests.runs import run_table
 
 
 def _runs(spark, d, chunk_rows):
@@ -38,3 +39,10 @@ def test_gaps_with_tiny_chunks(spark, odd_dir):
     r = clean_runs(raw, chunk_rows=30, persist=True)
     got = gaps.fill_gaps(r).select(*r.columns, gaps.N_FILLED)
     assert_same(got, rr.FILL_RUN_GAPS_SQL, odd_dir, "row_id")
+
+
+def test_ordinary_runs_are_dealt_out_once(spark):
+    raw = run_table(spark, {"a": {"x_vcd": [1, 2, 3]}, "b": {"x_vcd": [4, 5]}})
+    rows = clean_runs(raw.union(raw), fill_statics=False).rows
+    assert rows.count() == 5
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
