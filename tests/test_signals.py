@@ -1,6 +1,8 @@
 import math
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from runtrace.operators import signals as sig
 from runtrace.plans import signal_jobs as sj
@@ -114,3 +116,15 @@ def test_fft_lag_matches_direct_sums():
                     want = float(k)
                     break
             assert sig.first_lag_fft(a) == want
+
+
+def test_slow_signals_of_long_runs_take_few_rounds(spark, monkeypatch):
+    n, written = 90_000, []
+    rows = spark.range(n).select(F.lit("a").alias("exp_id"), F.col("id").alias("pos"), F.lit(n).alias("run_n"),
+                                 F.col("id").cast("double").alias("x"))
+    write = sig.materialize
+    monkeypatch.setattr(sig, "materialize", lambda df: written.append(df) or write(df))
+    got = sig.autocorrelation_long(rows, ["x"], 1 << 20).collect()
+    want = sig.first_lag_fft(np.arange(n, dtype=float))
+    assert want > 2 * 8192 and [(r.n, r.first_lag) for r in got] == [(n, want)]
+    assert len(written) <= 5
