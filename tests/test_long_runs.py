@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from runtrace.operators import balances, gaps, integrals
 from runtrace.plans import run_reports as rr
+from runtrace.sources import run_table
 from runtrace.sources.run_table import clean_runs
 from tests.compare import assert_same
-from tests.runs import run_table
+from tests.runs import run_table as table_of
 
 
 def _runs(spark, d, chunk_rows):
@@ -42,7 +43,15 @@ def test_gaps_with_tiny_chunks(spark, odd_dir):
 
 
 def test_ordinary_runs_are_dealt_out_once(spark):
-    raw = run_table(spark, {"a": {"x_vcd": [1, 2, 3]}, "b": {"x_vcd": [4, 5]}})
+    raw = table_of(spark, {"a": {"x_vcd": [1, 2, 3]}, "b": {"x_vcd": [4, 5]}})
     rows = clean_runs(raw.union(raw), fill_statics=False).rows
     assert rows.count() == 5
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(run_table, "TASK_ROWS", 100)
+    raw = table_of(spark, {f"run{k}": {"x_vcd": range(10)} for k in range(500)})
+    rows = clean_runs(raw, fill_statics=False).rows
+    assert rows.rdd.getNumPartitions() == 50
+    assert rows.agg(F.max("pos"), F.count("*")).first()[:] == (9, 5000)
