@@ -132,3 +132,17 @@ def test_seed_matches_sql(spark, odd_dir):
 def test_a_constant_signal_has_no_fit_quality(spark, array_rows):
     rows = clean_runs(run_table(spark, {"flat": {"x_vcd": [0.3] * 10}})).rows
     assert [r["r2"] for r in growth.growth_fit(rows, array_rows=array_rows).collect()] == [None]
+
+
+def test_fits_at_a_bound_settle_in_few_turns():
+    t = np.tile(np.arange(14.0), (3, 1))
+    y = np.array([0.2 + 0.3 * t[0] ** 1.5, 1 + 2.0 * t[1], np.where(t[2] < 6, 0.3, 9.0) + 0.1 * np.sin(t[2])])
+    low, high = y.min(axis=1), y.max(axis=1)
+    rng, one = high - low, np.ones(3)
+    start = np.column_stack([rng, one, 7 * one, 0.3 * one, 0.9 * low])
+    lo = np.column_stack([0.1 * rng, gz.B_LO * one, 0 * one, gz.K_LO * one, 0 * one])
+    hi = np.column_stack([3 * rng, gz.B_HI * one, 13 * one, gz.K_HI * one, low])
+    few, whole = (gz.fit(t, y, np.ones_like(t), start, lo, hi, max_iter=n)[1] for n in (40, 2000))
+    np.testing.assert_allclose(few, whole, rtol=1e-3)
+    alone = gz.fit(t[:1], y[:1], np.ones((1, 14)), start[:1], lo[:1], hi[:1])[1]
+    np.testing.assert_allclose(alone, gz.fit(t, y, np.ones_like(t), start, lo, hi)[1][:1], rtol=1e-9)
