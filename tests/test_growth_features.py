@@ -123,6 +123,19 @@ def test_long_runs_are_fitted_by_aggregation(spark):
         assert long_[e]["r2"] == pytest.approx(short[e]["r2"], abs=1e-3)
 
 
+def test_long_runs_are_fitted_in_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(growth, "BLOCK_POINTS", 50, raising=False)
+    t = np.arange(120.0)
+    y = gz.curve(t, 12.0, 1.0, 50.0, 0.1, 0.5) + np.random.default_rng(4).normal(0, 0.3, t.size)
+    rows = clean_runs(run_table(spark, {"long": {"x_vcd": list(y)}}), persist=True).rows
+    spark.sparkContext.setJobGroup("long-fit", "")
+    got = growth.growth_fit(rows, array_rows=10).first()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("long-fit"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got["r2"] > 0.99
+    assert jobs < 100
+
+
 def test_seed_matches_sql(spark, odd_dir):
     from tests.compare import assert_same
     assert_same(fj.growth_seed(spark, odd_dir), fj.GROWTH_SEED_SQL, odd_dir, "exp_id")
