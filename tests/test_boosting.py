@@ -84,3 +84,14 @@ def test_feature_labels_are_readable(spark):
     table = spark.createDataFrame([(n,) for n in names], "name string")
     got = table.select("name", feature_jobs.feature_label(F.col("name")).alias("label")).collect()
     assert {r["name"]: r["label"] for r in got} == names
+
+
+@pytest.mark.parametrize("width", [4, 5])
+def test_features_counted_in_pairs_have_their_own_sums(width):
+    rng = np.random.default_rng(2)
+    bins = rng.integers(boosting.BINS, size=(300, width)).astype(np.uint8)
+    weight, node = rng.integers(1, 99, 300).astype(float), rng.integers(2, size=300)
+    want = np.zeros((2, width, boosting.BINS))
+    np.add.at(want, (node[:, None], np.arange(width), bins), weight[:, None])
+    got = boosting._histogram(boosting._pairs(bins), weight, node, 2, width)
+    np.testing.assert_array_equal(got, want)
