@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from runtrace.operators import balances, gaps, integrals
+from runtrace.plans import feature_jobs, tables
 from runtrace.plans import run_reports as rr
 from runtrace.sources import run_table
 from runtrace.sources.run_table import clean_runs
@@ -55,3 +56,13 @@ def test_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
     rows = clean_runs(raw, fill_statics=False).rows
     assert rows.rdd.getNumPartitions() == 50
     assert rows.agg(F.max("pos"), F.count("*")).first()[:] == (9, 5000)
+
+
+def test_only_the_columns_that_are_read_are_moved(spark, tmp_path):
+    raw = table_of(spark, {"a": {"x_vcd": [1, 2, 3], "x_glc": [4, 5, 6]}, "b": {"x_vcd": [4, 5], "x_glc": [7, 8]}})
+    raw.union(raw).write.parquet(str(tmp_path / "run_obs.parquet"))
+    seeds = feature_jobs.growth_seed(spark, str(tmp_path))
+    plan = seeds._jdf.queryExecution().executedPlan().toString()
+    assert "x_vcd" in plan and "x_glc" not in plan
+    assert plan.count("FileScan parquet") == 1
+    assert seeds.count() == 2 and tables.runs(spark, str(tmp_path)).rows.count() == 5
