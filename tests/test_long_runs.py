@@ -66,3 +66,11 @@ def test_only_the_columns_that_are_read_are_moved(spark, tmp_path):
     assert "x_vcd" in plan and "x_glc" not in plan
     assert plan.count("FileScan parquet") == 1
     assert seeds.count() == 2 and tables.runs(spark, str(tmp_path)).rows.count() == 5
+
+
+def test_picking_out_long_runs_does_not_read_the_others(spark):
+    raw = table_of(spark, {"long": {"x_vcd": range(9)}, "short": {"x_vcd": [4, 5]}})
+    rows = clean_runs(raw, chunk_rows=4, fill_statics=False).rows
+    picked = rows.filter(F.col("run_n") > 4)
+    assert {r["exp_id"] for r in picked.collect()} == {"long"} and rows.count() == 11
+    assert "Union" not in picked._jdf.queryExecution().optimizedPlan().toString()
