@@ -54,7 +54,7 @@ def static_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and channel: signed trapezoid integral over real time."""
     r = runs(spark, tables_dir)
-    return integrals.run_auc(r.rows, r.edge_chunk_rows)
+    return r.by_part(integrals.run_auc)
 
 
 def substrate_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def total_cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_density_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: initial, final, maximum and time integral of total cell density."""
     r = runs(spark, tables_dir)
-    return balances.cell_density_features(r.rows, r.edge_chunk_rows)
+    return r.by_part(balances.cell_density_features)
 
 
 def run_balance_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
