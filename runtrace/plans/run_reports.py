@@ -60,7 +60,7 @@ def run_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def substrate_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: glucose and glutamine initial, final, fed and consumed."""
     r = runs(spark, tables_dir)
-    return balances.substrate_balance(r.rows, r.edge_chunk_rows)
+    return r.by_part(balances.substrate_balance)
 
 
 def total_cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
