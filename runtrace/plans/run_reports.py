@@ -81,7 +81,7 @@ def run_balance_report(spark: SparkSession, tables_dir: str, out: str | None = N
     the run's titer when it has exactly one valid titer row.  Written to `out`."""
     out = out or new_store(spark, "run-balance-report")
     r = runs(spark, tables_dir)
-    report = balances.balance_table(r.rows, r.edge_chunk_rows)
+    report = r.by_part(balances.balance_table)
     targets = valid_targets(titers(spark, tables_dir))
     write_run_report(report.join(targets, DEFAULT_ROLES.key, "left"), out)
     return spark.read.parquet(out)
