@@ -4,18 +4,24 @@ A small chunk size sends the long monitoring run through the
 range-partitioned numbering and the chunk-edge carries.
 """
 
+import functools
 import os
 
+from pandas.testing import assert_frame_equal
 from pyspark.sql import functions as F
 
 from runtrace.operators import balances, gaps, integrals
-from runtrace.plans import feature_jobs, tables
+from runtrace.plans import feature_jobs, sequence_jobs, signal_jobs, tables
 from runtrace.plans import run_reports as rr
 from runtrace.sources import run_table
 from runtrace.sources.run_table import clean_runs
 from tests.compare import assert_same
 from tests.runs import run_table as table_of
 
+SPLIT_JOBS = {"path_integral": sequence_jobs.path_integral, "resample_runs": sequence_jobs.resample_runs,
+              "substrate_balance": rr.substrate_balance,
+              "signal_difference_stats": signal_jobs.signal_difference_stats}
+
 
 def _runs(spark, d, chunk_rows):
     raw = spark.read.parquet(os.path.join(d, "run_obs.parquet"))
@@ -74,3 +80,19 @@ def test_picking_out_long_runs_does_not_read_the_others(spark):
     picked = rows.filter(F.col("run_n") > 4)
     assert {r["exp_id"] for r in picked.collect()} == {"long"} and rows.count() == 11
     assert "Union" not in picked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_long_run_does_not_move_the_ordinary_ones_again(spark, tmp_path, monkeypatch):
+    channels = {c: range(9) for c in ("x_vcd", "x_glc", "w_feed_glc")}
+    raw = table_of(spark, {"long": channels, **{f"run{k}": {c: [4, 5] for c in channels} for k in range(3)}})
+    raw.write.parquet(str(tmp_path / "run_obs.parquet"))
+    whole = {name: job(spark, str(tmp_path)).toPandas() for name, job in SPLIT_JOBS.items()}
+    for module in (rr, sequence_jobs, signal_jobs):
+        monkeypatch.setattr(module, "runs", functools.partial(tables.runs, chunk_rows=4))
+    for name, job in SPLIT_JOBS.items():
+        got = job(spark, str(tmp_path))
+        above_union = got._jdf.queryExecution().executedPlan().toString().split("Union")[0]
+        assert "Exchange" not in above_union, name
+        order = list(got.columns[:2])
+        left, right = (x.sort_values(order, ignore_index=True) for x in (got.toPandas(), whole[name]))
+        assert_frame_equal(left, right)
