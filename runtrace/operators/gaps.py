@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runtrace.functions.ordering import CHUNK, POS, chunk_window, with_chunk_edges
+from runtrace.roles import RunRoles
 from runtrace.sources.run_table import CleanRuns, fill_within_runs
 
 N_FILLED = "n_filled"
@@ -21,20 +22,24 @@ def fill_gaps(r: CleanRuns) -> DataFrame:
     without any reading in a run stays NULL.
     """
     controls, states = r.roles.controls(r.columns), r.roles.states(r.columns)
-    gaps = r.rows.withColumn("_gaps", _missing(controls + states))
-    filled = fill_within_runs(gaps, controls, r.roles.key, r.edge_chunk_rows)
-    filled = _between_readings(filled, states, r)
-    return filled.withColumn(N_FILLED, (F.col("_gaps") - _missing(controls + states)).cast("int")).drop("_gaps")
+
+    def fill(rows: DataFrame, chunk_rows: int | None) -> DataFrame:
+        gaps = rows.withColumn("_gaps", _missing(controls + states))
+        filled = fill_within_runs(gaps, controls, r.roles.key, chunk_rows)
+        filled = _between_readings(filled, states, r.roles, chunk_rows)
+        return filled.withColumn(N_FILLED, (F.col("_gaps") - _missing(controls + states)).cast("int")).drop("_gaps")
+
+    return r.by_part(fill)
 
 
 def _missing(columns: list[str]) -> Column:
     return sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
 
 
-def _between_readings(rows: DataFrame, states: list[str], r: CleanRuns) -> DataFrame:
-    key, time = r.roles.key, F.col(r.roles.time)
+def _between_readings(rows: DataFrame, states: list[str], roles: RunRoles, chunk_rows: int | None) -> DataFrame:
+    key, time = roles.key, F.col(roles.time)
     readings = {c: F.when(F.col(c).isNotNull(), F.struct(time.alias("t"), F.col(c).alias("v"))) for c in states}
-    edged = with_chunk_edges(rows, [key], readings, r.edge_chunk_rows)
+    edged = with_chunk_edges(rows, [key], readings, chunk_rows)
     so_far = chunk_window([key]).rowsBetween(Window.unboundedPreceding, 0)
     # The next reading is the last one seen walking backwards, so that both frames only grow.
     from_end = Window.partitionBy(key, CHUNK).orderBy(F.desc(POS)).rowsBetween(Window.unboundedPreceding, 0)

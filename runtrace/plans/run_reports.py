@@ -35,12 +35,14 @@ def fill_run_gaps(spark: SparkSession, tables_dir: str, out: str | None = None)
     and samples; `{out}/usable_runs` tells how many runs with a valid titer the sequence
     model can use before and after."""
     out = out or new_store(spark, "filled-runs")
-    r = runs(spark, tables_dir, fill_statics=True, persist=True)
+    r = runs(spark, tables_dir, fill_statics=True)
     write_clean_run_table(gaps.fill_gaps(r).select(*r.columns, gaps.N_FILLED, "pos"), f"{out}/rows")
     filled = spark.read.parquet(f"{out}/rows").drop("pos")
     targets = valid_targets(titers(spark, tables_dir))
-    before, after = (sequences.model_ready(rows, targets, r.roles)[1].agg(F.count("*").alias(name))
-                     for rows, name in ((r.rows, "before"), (filled, "after")))
+    usable = sequences.model_ready(filled, targets, r.roles)[1]
+    touched = filled.filter(F.col(gaps.N_FILLED) > 0).select(r.roles.key).distinct()
+    before = usable.join(touched, r.roles.key, "left_anti").agg(F.count("*").alias("before"))
+    after = usable.agg(F.count("*").alias("after"))
     write_run_report(before.crossJoin(after), f"{out}/usable_runs")
     return filled
 
