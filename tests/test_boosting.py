@@ -95,3 +95,12 @@ def test_features_counted_in_pairs_have_their_own_sums(width):
     np.add.at(want, (node[:, None], np.arange(width), bins), weight[:, None])
     got = boosting._histogram(boosting._pairs(bins), weight, node, 2, width)
     np.testing.assert_array_equal(got, want)
+
+
+def test_rows_go_down_one_level_at_a_time():
+    forest = boosting.Forest(0.0, np.array([[0, 1, 1]]), np.array([[3, 2, 5]]), np.array([[True, False, True]]),
+                             np.zeros((1, 3)), np.zeros((1, 4)))
+    lines = np.array([[0, 3, 4, 9, 2], [0, 2, 5, 6, 3]], np.uint8)  # feature by feature; bin 0 is missing
+    first = boosting.descend(forest, 0, 0, np.zeros(5, np.uint8), lines)
+    assert first.tolist() == [0, 0, 1, 1, 0]
+    assert boosting.descend(forest, 0, 1, first, lines).tolist() == [1, 0, 2, 3, 1]
